@@ -97,36 +97,37 @@ def _next_key(stored: DataFrame, sk: str) -> int:
 
 
 def upsert_dimension(existing: DataFrame, candidates: DataFrame, natural_key: str, sk: str,
-                     bucket_by: Sequence[Column], columns: Sequence[str]) -> DataFrame:
+                     bucket_by: Sequence[Column], columns: Sequence[str],
+                     start: int | None = None) -> DataFrame:
     """Insert-only merge: the candidate rows whose natural key is not stored,
-    numbered from the stored maximum + 1 in first-seen order.  Returns only
-    the new rows; stored rows keep their keys and attributes."""
+    numbered from the stored maximum + 1 (or ``start``) in first-seen order.
+    Returns only the new rows; stored rows keep their keys and attributes."""
     new = anti_join_null_safe(candidates, existing, [natural_key])
     keyed = number_rows(new, sk, [F.col("first")], bucket_by=bucket_by,
-                        start=_next_key(existing, sk))
+                        start=_next_key(existing, sk) if start is None else start)
     return keyed.select(*columns)
 
 
 def new_date_rows(stored: DataFrame, weather: DataFrame, pollution: DataFrame,
-                  order: Sequence[str] = POLL_ORDER) -> DataFrame:
+                  order: Sequence[str] = POLL_ORDER, start: int | None = None) -> DataFrame:
     cand = date_candidates(weather, pollution, order).select(
         "date_time", "first", *calendar_parts("date_time"))
     return upsert_dimension(stored, cand, "date_time", "date_sk",
                             _bucket_of_first(order, ["role_rank"]),
-                            ddl_columns(STAR_TABLES["date_dim"]))
+                            ddl_columns(STAR_TABLES["date_dim"]), start)
 
 
 def new_location_rows(stored: DataFrame, weather: DataFrame,
-                      order: Sequence[str] = POLL_ORDER) -> DataFrame:
+                      order: Sequence[str] = POLL_ORDER, start: int | None = None) -> DataFrame:
     return upsert_dimension(stored, location_candidates(weather, order), "city", "location_sk",
-                            _bucket_of_first(order), ddl_columns(STAR_TABLES["location_dim"]))
+                            _bucket_of_first(order), ddl_columns(STAR_TABLES["location_dim"]), start)
 
 
 def new_condition_rows(stored: DataFrame, weather: DataFrame,
-                       order: Sequence[str] = POLL_ORDER) -> DataFrame:
+                       order: Sequence[str] = POLL_ORDER, start: int | None = None) -> DataFrame:
     return upsert_dimension(stored, condition_candidates(weather, order), "weather_id",
                             "weather_sk", _bucket_of_first(order),
-                            ddl_columns(STAR_TABLES["weather_dim"]))
+                            ddl_columns(STAR_TABLES["weather_dim"]), start)
 
 
 # --------------------------------------------------------------------- facts
@@ -187,50 +188,64 @@ def resolve_conditions(weather: DataFrame, dims: Dimensions) -> DataFrame:
 
 
 def city_paired_candidates(new_readings: DataFrame, new_conditions: DataFrame,
-                           stored_pollutants: DataFrame, stored_weather: DataFrame) -> DataFrame:
+                           stored_pollutants: DataFrame, stored_weather: DataFrame,
+                           first_build: bool = False, bound: int | None = None) -> DataFrame:
     """Pollutant rows that city pairing implies after a batch.
 
     New readings pair with every condition of their city, stored or new; and
-    stored readings of a city pair with the conditions new to it.  The
-    condition tables hold one row per (city, code), so they are broadcast
-    after a size check and the readings never shuffle by city, however many
-    of them a single city holds."""
+    stored readings of a city pair with the conditions new to it.  A
+    condition table holds at most one row per (city, code), so its size is
+    bounded by cities x codes (``bound``); below the broadcast limit it is
+    broadcast and the readings never shuffle by city, however many of them a
+    single city holds."""
+    from starflow.operators.keys import BROADCAST_ROW_LIMIT
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if bound is not None and bound <= BROADCAST_ROW_LIMIT else df
+
+    if first_build:
+        return new_readings.join(small(new_conditions), "location_sk", "inner")
     old_conditions = stored_weather.select("location_sk", "weather_sk").distinct()
-    all_conditions = broadcast_if_small(old_conditions.unionByName(new_conditions).distinct())
-    added = broadcast_if_small(anti_join_null_safe(new_conditions, old_conditions,
-                                                   ["location_sk", "weather_sk"]))
-    fresh = new_readings.join(all_conditions, "location_sk", "inner")
+    all_conditions = old_conditions.unionByName(new_conditions).distinct()
+    added = anti_join_null_safe(new_conditions, old_conditions, ["location_sk", "weather_sk"])
+    fresh = new_readings.join(small(all_conditions), "location_sk", "inner")
     old_readings = stored_pollutants.select("location_sk", "date_sk", *POLLUTION_MEASURES).join(
-        added.select("location_sk").distinct(), "location_sk", "left_semi")
-    replayed = old_readings.join(added, "location_sk", "inner")
+        small(added.select("location_sk").distinct()), "location_sk", "left_semi")
+    replayed = old_readings.join(small(added), "location_sk", "inner")
     return fresh.unionByName(replayed)
 
 
-def _only_new(candidates: DataFrame, stored: DataFrame, cols: Sequence[str]) -> DataFrame:
+def _only_new(candidates: DataFrame, stored: DataFrame, cols: Sequence[str],
+              first_build: bool = False) -> DataFrame:
     """Candidates not already stored.  The stored side is first cut down to the
-    (location, hour) cells the batch touches, so a large history is scanned
-    but not shuffled whole."""
+    (location, hour) cells the batch touches (a semi join the optimizer may
+    turn into a runtime filter), so a large history is scanned but not
+    shuffled whole."""
+    if first_build:
+        return candidates
     cells = candidates.select("location_sk", "date_sk").distinct()
-    relevant = stored.select(*cols).join(broadcast_if_small(cells), ["location_sk", "date_sk"],
-                                         "left_semi") if "date_sk" in cols else stored.select(*cols)
+    relevant = stored.select(*cols).join(cells, ["location_sk", "date_sk"], "left_semi")
     return anti_join_null_safe(candidates, relevant, cols)
 
 
 def _number_facts(rows: DataFrame, sk: str, table: str, start: int) -> DataFrame:
+    """Dense fact keys from ``start``; the order is left open (hash buckets)."""
     cols = [c for c in ddl_columns(STAR_TABLES[table]) if c != sk]
     keyed = number_rows(rows.select(*cols), sk, cols, start=start)
     return keyed.select(*ddl_columns(STAR_TABLES[table]))
 
 
 def new_weather_facts(weather: DataFrame, dims: Dimensions, stored: DataFrame,
-                      mode: str = "new_only") -> DataFrame:
+                      mode: str = "new_only", first_build: bool = False,
+                      start: int | None = None) -> DataFrame:
     cols = [c for c in ddl_columns(STAR_TABLES["weather_fact"]) if c != "weather_fact_sk"]
     rows = resolve_weather_facts(weather_fact_natural(weather), dims).select(*cols).distinct()
     if mode == "new_only":
-        rows = _only_new(rows, stored, cols)
+        rows = _only_new(rows, stored, cols, first_build)
     elif mode != "replay":
         raise ValueError(f"unknown mode {mode!r}")
-    return _number_facts(rows, "weather_fact_sk", "weather_fact", _next_key(stored, "weather_fact_sk"))
+    start = _next_key(stored, "weather_fact_sk") if start is None else start
+    return _number_facts(rows, "weather_fact_sk", "weather_fact", start)
 
 
 def asof_pairs(weather: DataFrame, pollution: DataFrame,
@@ -243,13 +258,16 @@ def asof_pairs(weather: DataFrame, pollution: DataFrame,
 
 def new_pollutant_facts(weather: DataFrame, pollution: DataFrame, dims: Dimensions,
                         stored: DataFrame, stored_weather: DataFrame, pairing: str = "city",
-                        mode: str = "new_only",
-                        pair_keys: Sequence[str] = ("poll_id",)) -> DataFrame:
+                        mode: str = "new_only", pair_keys: Sequence[str] = ("poll_id",),
+                        first_build: bool = False, start: int | None = None) -> DataFrame:
     cols = [c for c in ddl_columns(STAR_TABLES["pollutants_fact"]) if c != "pollutants_sk"]
     if pairing == "city":
         readings = resolve_readings(pollution_readings(pollution), dims).distinct()
         conditions = resolve_conditions(weather, dims)
-        rows = city_paired_candidates(readings, conditions, stored, stored_weather)
+        bound = None
+        if dims.location_rows is not None and dims.weather_rows is not None:
+            bound = dims.location_rows * dims.weather_rows
+        rows = city_paired_candidates(readings, conditions, stored, stored_weather, first_build, bound)
     elif pairing == "asof":
         paired = pollution_readings(asof_pairs(weather, pollution, pair_keys), ["weather_id"])
         rows = lookup_condition_key(resolve_readings(paired, dims), dims.weather_dim,
@@ -258,10 +276,11 @@ def new_pollutant_facts(weather: DataFrame, pollution: DataFrame, dims: Dimensio
         raise ValueError(f"unknown pairing {pairing!r}")
     rows = rows.select(*cols).distinct()
     if mode == "new_only":
-        rows = _only_new(rows, stored, cols)
+        rows = _only_new(rows, stored, cols, first_build)
     elif mode != "replay":
         raise ValueError(f"unknown mode {mode!r}")
-    return _number_facts(rows, "pollutants_sk", "pollutants_fact", _next_key(stored, "pollutants_sk"))
+    start = _next_key(stored, "pollutants_sk") if start is None else start
+    return _number_facts(rows, "pollutants_sk", "pollutants_fact", start)
 
 
 # --------------------------------------------------------------------- build
@@ -270,8 +289,10 @@ def new_pollutant_facts(weather: DataFrame, pollution: DataFrame, dims: Dimensio
 def restrict_to_both_feeds(weather: DataFrame, pollution: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep only cities present in both feeds (a city in one feed reaches no
     table).  The city lists are small and broadcast, so no feed shuffles."""
-    w_cities = broadcast_if_small(weather.select("city").distinct())
-    p_cities = broadcast_if_small(pollution.select("city").distinct())
+    from starflow.session import checkpointed
+
+    w_cities = broadcast_if_small(checkpointed(weather.select("city").distinct()))
+    p_cities = broadcast_if_small(checkpointed(pollution.select("city").distinct()))
     return (weather.join(p_cities, "city", "left_semi"),
             pollution.join(w_cities, "city", "left_semi"))
 
@@ -284,40 +305,54 @@ def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
 
     Dimensions are written first and read back (small, and the facts resolve
     against them), then the facts; the batch is committed only after all five
-    tables are written, so readers never see part of a batch.  A batch whose
-    stream ``epoch`` is already committed is skipped.  Returns the batch id,
-    or None when skipped."""
-    if epoch is not None and store.log.has_epoch(epoch):
+    tables are written, so readers never see part of a batch.  The commit
+    records every table's row count and next free key, so a batch needs no
+    scan of the stored tables to number its rows.  A batch whose stream
+    ``epoch`` is already committed is skipped.  Returns the batch id, or None
+    when skipped."""
+    state = store.log.state(epoch)
+    if epoch is not None and state["epoch_seen"]:
         return None
-    if not both_feeds_checked:
-        weather, pollution = restrict_to_both_feeds(weather, pollution)
     weather = weather.persist(StorageLevel.MEMORY_AND_DISK)
     pollution = pollution.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = (weather, pollution)
+    if not both_feeds_checked:
+        weather, pollution = restrict_to_both_feeds(weather, pollution)
     try:
-        last = store.last_batch()
+        last = state["batch"]
         batch = 0 if last is None else last + 1
-        stored = {t: store.read(t) for t in STAR_TABLES}
+        first = last is None
+        rows = {t: state["rows"].get(t, 0) for t in STAR_TABLES}
+        keys = {t: state["next_keys"].get(t, 0) for t in STAR_TABLES}
+        stored = {t: store.read(t, last) for t in STAR_TABLES}
 
         def write(table: str, df: DataFrame) -> DataFrame:
             path = f"{store.path(table)}/batch={batch}"
             df.write.mode("overwrite").parquet(path)
             fresh = store.spark.read.schema(df.schema).parquet(path)
+            added = fresh.count()
+            rows[table] += added
+            keys[table] += added
             return stored[table].unionByName(fresh)
 
-        date_dim = write("date_dim", new_date_rows(stored["date_dim"], weather, pollution, order))
-        location_dim = write("location_dim", new_location_rows(stored["location_dim"], weather, order))
-        weather_dim = write("weather_dim", new_condition_rows(stored["weather_dim"], weather, order))
+        date_dim = write("date_dim", new_date_rows(stored["date_dim"], weather, pollution, order,
+                                                   keys["date_dim"]))
+        location_dim = write("location_dim", new_location_rows(stored["location_dim"], weather, order,
+                                                               keys["location_dim"]))
+        weather_dim = write("weather_dim", new_condition_rows(stored["weather_dim"], weather, order,
+                                                              keys["weather_dim"]))
         dims = Dimensions(date_dim, location_dim, weather_dim,
-                          date_dim.count(), location_dim.count(), weather_dim.count())
-        write("weather_fact", new_weather_facts(weather, dims, stored["weather_fact"], mode))
+                          rows["date_dim"], rows["location_dim"], rows["weather_dim"])
+        write("weather_fact", new_weather_facts(weather, dims, stored["weather_fact"], mode, first,
+                                                keys["weather_fact"]))
         write("pollutants_fact", new_pollutant_facts(
             weather, pollution, dims, stored["pollutants_fact"], stored["weather_fact"],
-            pairing, mode, pair_keys))
-        store.log.commit(batch, epoch)
+            pairing, mode, pair_keys, first, keys["pollutants_fact"]))
+        store.log.commit(batch, epoch, rows, keys)
         return batch
     finally:
-        weather.unpersist()
-        pollution.unpersist()
+        for df in cached:
+            df.unpersist()
 
 
 def table_counts(store: StarStore) -> DataFrame:
@@ -364,7 +399,7 @@ def build_dimensions(weather: DataFrame, pollution: DataFrame,
 
 def build_weather_fact(weather: DataFrame, dims: Dimensions) -> DataFrame:
     empty = weather.sparkSession.createDataFrame([], STAR_TABLES["weather_fact"])
-    return new_weather_facts(weather, dims, empty, "new_only")
+    return new_weather_facts(weather, dims, empty, "new_only", first_build=True)
 
 
 def build_pollutants_fact(weather: DataFrame, pollution: DataFrame, dims: Dimensions,
@@ -373,4 +408,4 @@ def build_pollutants_fact(weather: DataFrame, pollution: DataFrame, dims: Dimens
     return new_pollutant_facts(weather, pollution, dims,
                                spark.createDataFrame([], STAR_TABLES["pollutants_fact"]),
                                spark.createDataFrame([], STAR_TABLES["weather_fact"]),
-                               pairing, "new_only")
+                               pairing, "new_only", first_build=True)

@@ -31,6 +31,9 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("batch", T.LongType()),
         T.StructField("epoch", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        # per table: row count after the batch, and the next free surrogate key
+        T.StructField("rows", T.MapType(T.StringType(), T.LongType())),
+        T.StructField("next_keys", T.MapType(T.StringType(), T.LongType())),
     ]
 )
 
@@ -62,9 +65,27 @@ class CommitLog:
     def has_epoch(self, epoch: int) -> bool:
         return self.read().filter(F.col("epoch") == epoch).limit(1).count() > 0
 
-    def commit(self, batch: int, epoch: int | None = None) -> None:
+    def state(self, epoch: int | None = None) -> dict:
+        """The last commit (batch, rows, next_keys) and whether ``epoch`` is
+        already committed, in one small job."""
+        seen = F.max(F.when(F.col("epoch") == F.lit(epoch), 1).otherwise(0)) if epoch is not None \
+            else F.lit(0)
+        row = self.read().agg(
+            F.max_by(F.struct("batch", "rows", "next_keys"), F.col("batch")).alias("last"),
+            seen.alias("seen")).first()
+        last = row["last"]
+        return {
+            "batch": None if last is None else last["batch"],
+            "rows": {} if last is None or last["rows"] is None else dict(last["rows"]),
+            "next_keys": {} if last is None or last["next_keys"] is None else dict(last["next_keys"]),
+            "epoch_seen": bool(row["seen"]),
+        }
+
+    def commit(self, batch: int, epoch: int | None = None, rows: Mapping[str, int] | None = None,
+               next_keys: Mapping[str, int] | None = None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(batch, epoch, now)], _LOG_SCHEMA)
+        row = self.spark.createDataFrame(
+            [(batch, epoch, now, dict(rows or {}), dict(next_keys or {}))], _LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -92,9 +113,11 @@ class StarStore:
     def last_batch(self) -> int | None:
         return self.log.last()
 
-    def read(self, table: str) -> DataFrame:
-        """Committed rows of a table (empty before the first commit)."""
-        last = self.last_batch()
+    def read(self, table: str, last: int | None = -1) -> DataFrame:
+        """Committed rows of a table (empty before the first commit).  Pass
+        ``last`` when the last committed batch is already known."""
+        if last == -1:
+            last = self.last_batch()
         if last is None:
             return self.spark.createDataFrame([], T.StructType.fromDDL(self.tables[table]))
         return _read_ids(self.spark, self.path(table), self.tables[table], F.col("batch") <= last)
