@@ -18,8 +18,8 @@ dp AS (
 cp AS (
   SELECT * FROM dp
   WHERE weather_status = 200 AND pollution_status = 200
-    AND json_valid(wb) AND json_type(wb) = 'OBJECT'
-    AND json_valid(pb) AND json_type(pb) = 'OBJECT'
+    AND coalesce(json_type(CASE WHEN json_valid(wb) THEN wb END) = 'OBJECT', false)
+    AND coalesce(json_type(CASE WHEN json_valid(pb) THEN pb END) = 'OBJECT', false)
 )
 """
 

@@ -34,7 +34,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime()
     return v
@@ -49,7 +49,11 @@ def rows_of(df) -> list[tuple]:
     else:
         raw = [tuple(r) for r in df.collect()]
     out = [tuple(_norm(v) for v in r) for r in raw]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+
+    def key(r):
+        return tuple((x is None, str(type(x)), round(x, 5) if isinstance(x, float) else
+                      (x if x is not None else 0)) for x in r)
+    return sorted(out, key=key)
 
 
 def assert_same_rows(spark_df, expected, rel: float = 1e-9):
