@@ -254,3 +254,24 @@ def hourly_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["anti_join_null_safe", "ingest_poll_log", "hourly_run"]
+
+
+# ------------------------------------------------------------ acquisition
+
+
+def fetch_and_archive(places: DataFrame, replies: DataFrame, base: str, transport,
+                      history_path: str, quarantine_path: str, partitions: int = 1,
+                      pause_s: float = 0.2) -> DataFrame:
+    """Geocode the location list from recorded replies, poll both services
+    for every resolved place through ``transport``, and store the polls
+    where both answer 200 with JSON bodies in the raw history (the rest go
+    to the quarantine).  Returns the newly stored polls."""
+    from starflow.sources.geocode import fetch_polls, geocode_locations
+
+    geocoded = geocode_locations(places, replies)
+    fetched = fetch_polls(geocoded, base, transport, partitions, pause_s)
+    polls = checkpointed(fetched.select(
+        F.xxhash64("city", "fetched_at").alias("poll_id"), "city", "fetched_at",
+        F.col("fetched_at").alias("received_at"), "weather_status", "weather_body",
+        "pollution_status", "pollution_body"))
+    return ingest_poll_log(polls, history_path, quarantine_path)
