@@ -243,7 +243,7 @@ def feed_join_by_city(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     distinct rows of each feed; the product is counted, never built."""
     w = weather.drop("poll_id", "fetched_at").distinct().groupBy("city").agg(
         F.count(F.lit(1)).alias("weather_rows"))
-    p = pollution.drop("poll_id", "fetched_at").distinct().groupBy("city").agg(
+    p = pollution.drop("poll_id", "fetched_at", "weather_id").distinct().groupBy("city").agg(
         F.count(F.lit(1)).alias("pollution_rows"))
     return w.join(p, "city").select("city", "weather_rows", "pollution_rows",
                                     (F.col("weather_rows") * F.col("pollution_rows")).alias("pairs"))
@@ -307,7 +307,7 @@ def seasonal_trend_decomposition(rd: DataFrame, period_hours: int = 24) -> DataF
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, p = load_observations(spark, data_dir)
+    _, p = load_observations(spark, data_dir, dedup=False)
     return readings(p)
 
 
@@ -318,7 +318,7 @@ def city_day_air_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_weather_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature range and means per city from the distinct weather facts."""
-    w, _ = load_observations(spark, data_dir)
+    w, _ = load_observations(spark, data_dir, dedup=False)
     return daily_weather_summary(w)
 
 
@@ -344,7 +344,7 @@ def worst_air_days_top10_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollution_by_condition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average air quality under each weather condition of the reading's own poll."""
-    w, p = load_observations(spark, data_dir)
+    w, p = load_observations(spark, data_dir, dedup=False)
     return pollution_by_condition(w, p)
 
 
@@ -365,7 +365,7 @@ def monthly_city_aqi_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_month_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 by month at city, country and overall level."""
-    w, p = load_observations(spark, data_dir)
+    w, p = load_observations(spark, data_dir, dedup=False)
     return country_month_rollup(readings(p), star.build_location_dim(w))
 
 
@@ -376,13 +376,13 @@ def high_aqi_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daylight_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daylight length per city and day."""
-    w, _ = load_observations(spark, data_dir)
+    w, _ = load_observations(spark, data_dir, dedup=False)
     return daylight_hours(w)
 
 
 def unmatched_pollution_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading hours with no weather reading of the same city in the hour."""
-    w, p = load_observations(spark, data_dir)
+    w, p = load_observations(spark, data_dir, dedup=False)
     return unmatched_pollution_hours(w, readings(p))
 
 
@@ -400,13 +400,13 @@ def temperature_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conditions_per_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditions, readings and pollutant rows per city under both pairings."""
-    w, p = load_observations(spark, data_dir)
+    w, p = load_observations(spark, data_dir, dedup=False)
     return conditions_per_city(w, p)
 
 
 def feed_join_by_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size of the feeds' join on city alone, per city."""
-    w, p = load_observations(spark, data_dir)
+    w, p = load_observations(spark, data_dir, dedup=False)
     return feed_join_by_city(w, p)
 
 

@@ -50,6 +50,18 @@ def pollution_observations(parsed: DataFrame) -> DataFrame:
     return pollution_rows(parsed, ["poll_id", "city", "fetched_at"])
 
 
-def observations_from_polls(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = parsed_polls(polls)
-    return weather_observations(parsed), pollution_observations(parsed)
+def paired_pollution_observations(parsed: DataFrame) -> DataFrame:
+    """Pollution rows with the condition code of the same poll's weather body
+    (``weather_id``): the as-of pairing, as a projection of one poll row."""
+    with_id = parsed.withColumn("_wid", F.get(F.col("w.weather"), 0).getField("id"))
+    return pollution_rows(with_id, ["poll_id", "city", "fetched_at", "_wid"]).withColumnRenamed(
+        "_wid", "weather_id")
+
+
+def observation_pair(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Weather observations and pollution observations carrying their poll's condition."""
+    return weather_observations(parsed), paired_pollution_observations(parsed)
+
+
+def observations_from_polls(polls: DataFrame, dedup: bool = True) -> tuple[DataFrame, DataFrame]:
+    return observation_pair(parsed_polls(polls, dedup=dedup))

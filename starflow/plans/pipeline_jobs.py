@@ -178,8 +178,10 @@ def upsert_from_stored_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _observations(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = parsed_polls(polls)
-    return weather_observations(parsed), pollution_observations(parsed)
+    """Observations for star growth; copies cannot change it, so no dedup shuffle."""
+    from starflow.plans.observations import observation_pair
+
+    return observation_pair(parsed_polls(polls, dedup=False))
 
 
 def grow_from_polls(store: StarStore, polls: DataFrame, **kw) -> int | None:

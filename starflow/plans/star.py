@@ -250,8 +250,11 @@ def new_weather_facts(weather: DataFrame, dims: Dimensions, stored: DataFrame,
 
 def asof_pairs(weather: DataFrame, pollution: DataFrame,
                pair_keys: Sequence[str] = ("poll_id",)) -> DataFrame:
-    """Each pollution row with the condition of its own poll (the weather row
-    sharing its keys)."""
+    """Each pollution row with the condition of its own poll.  Rows that
+    already carry it (see ``paired_pollution_observations``) need no join;
+    otherwise the weather row sharing ``pair_keys`` supplies it."""
+    if "weather_id" in pollution.columns:
+        return pollution
     own = weather.select(*pair_keys, "weather_id")
     return pollution.join(own, list(pair_keys), "inner")
 

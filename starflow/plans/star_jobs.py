@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starflow.operators.keys import broadcast_if_small
 from starflow.plans import star
-from starflow.plans.observations import pollution_observations, weather_observations
+from starflow.plans.observations import observation_pair, pollution_observations, weather_observations
 from starflow.session import new_run_dir
 from starflow.sources.polls import parsed_polls, read_polls
 from starflow.sources.store import StarStore
@@ -25,17 +25,21 @@ def polls_path(data_dir: str) -> str:
     return os.path.join(data_dir, "polls.parquet")
 
 
-def load_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct complete polls of the poll log with both bodies parsed."""
-    return parsed_polls(read_polls(spark, polls_path(data_dir)))
+def load_parsed(spark: SparkSession, data_dir: str, dedup: bool = True) -> DataFrame:
+    """Complete polls of the poll log with both bodies parsed (distinct by
+    poll_id unless ``dedup=False``)."""
+    return parsed_polls(read_polls(spark, polls_path(data_dir)), dedup=dedup)
 
 
-def load_observations(spark: SparkSession, data_dir: str,
-                      persist: bool = False) -> tuple[DataFrame, DataFrame]:
-    parsed = load_parsed(spark, data_dir)
+def load_observations(spark: SparkSession, data_dir: str, persist: bool = False,
+                      dedup: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Weather observations, and pollution observations carrying their poll's
+    condition code.  ``dedup=False`` keeps redelivered copies, for results
+    that copies cannot change."""
+    parsed = load_parsed(spark, data_dir, dedup)
     if persist:
         parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    return weather_observations(parsed), pollution_observations(parsed)
+    return observation_pair(parsed)
 
 
 def weather_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,24 +54,24 @@ def pollution_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar dimension: every observed UTC hour, keys in first-seen order."""
-    w, p = load_observations(spark, data_dir)
+    w, p = load_observations(spark, data_dir, dedup=False)
     return star.build_date_dim(w, p)
 
 
 def location_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension: one row per city, attributes of its first complete poll."""
-    w, _ = load_observations(spark, data_dir)
+    w, _ = load_observations(spark, data_dir, dedup=False)
     return star.build_location_dim(w)
 
 
 def weather_dim_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The condition dimension: one row per condition code (null included)."""
-    w, _ = load_observations(spark, data_dir)
+    w, _ = load_observations(spark, data_dir, dedup=False)
     return star.build_weather_dim(w)
 
 
 def _dims(spark: SparkSession, data_dir: str):
-    w, p = load_observations(spark, data_dir, persist=True)
+    w, p = load_observations(spark, data_dir, persist=True, dedup=False)
     return w, p, star.build_dimensions(w, p)
 
 
@@ -93,7 +97,7 @@ def build_star_into(spark: SparkSession, data_dir: str, root: str, pairing: str
                     mode: str = "new_only") -> StarStore:
     """Build (or grow) the star stored under ``root`` from the whole poll log."""
     store = StarStore(spark, root)
-    w, p = load_observations(spark, data_dir)
+    w, p = load_observations(spark, data_dir, dedup=False)
     star.grow_star(store, w, p, pairing=pairing, mode=mode, both_feeds_checked=True)
     return store
 

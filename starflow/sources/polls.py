@@ -72,12 +72,15 @@ def quarantine(polls: DataFrame) -> DataFrame:
 
 
 def parsed_polls(polls: DataFrame, weather_schema=WEATHER_PAYLOAD,
-                 pollution_schema=POLLUTION_PAYLOAD) -> DataFrame:
+                 pollution_schema=POLLUTION_PAYLOAD, dedup: bool = True) -> DataFrame:
     """Distinct complete polls with both bodies parsed: columns poll_id, city,
     fetched_at, received_at, ``w`` (weather struct) and ``p`` (pollution struct).
 
     Bodies are parsed before the deduplicating shuffle so that only typed
-    fields, not raw JSON text, cross the network.
+    fields, not raw JSON text, cross the network.  Results built only from
+    distinct values or first-seen minima (every star table, the readings) are
+    the same with or without redelivered copies; they pass ``dedup=False``
+    and skip that shuffle of the largest table altogether.
     """
     ok = poll_outcome(polls).filter(F.col("reason").isNull())
     parsed = ok.select(
@@ -85,7 +88,7 @@ def parsed_polls(polls: DataFrame, weather_schema=WEATHER_PAYLOAD,
         parse_payload("weather_body", weather_schema).alias("w"),
         parse_payload("pollution_body", pollution_schema).alias("p"),
     )
-    return distinct_polls(parsed)
+    return distinct_polls(parsed) if dedup else parsed
 
 
 def first_element(array: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starflow.functions import floor_hour
 from starflow.plans import star
-from starflow.plans.observations import pollution_observations, weather_observations
+from starflow.plans.observations import observation_pair, pollution_observations
 from starflow.schemas import POLL_SCHEMA
 from starflow.sources.polls import parsed_polls
 from starflow.sources.store import StarStore
@@ -55,9 +55,8 @@ def fold_batch_into_star(store: StarStore, pairing: str = "city",
     def fold(batch: DataFrame, epoch_id: int) -> None:
         polls = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            parsed = parsed_polls(polls)
-            star.grow_star(store, weather_observations(parsed), pollution_observations(parsed),
-                           pairing=pairing, epoch=epoch_id, both_feeds_checked=True)
+            w, p = observation_pair(parsed_polls(polls, dedup=False))
+            star.grow_star(store, w, p, pairing=pairing, epoch=epoch_id, both_feeds_checked=True)
         finally:
             polls.unpersist()
         if stop_after is not None and store.log.read().filter(F.col("epoch").isNotNull()).count() >= stop_after:
@@ -103,10 +102,7 @@ def dedup_polls(stream: DataFrame) -> DataFrame:
 def complete_poll_rows(stream: DataFrame) -> DataFrame:
     """Complete polls of a stream, parsed and deduplicated (stateful), with
     their pollution reading and fetch time."""
-    unique = dedup_polls(stream)
-    parsed = parsed_polls(unique)
-    p = pollution_observations(parsed)
-    return p
+    return pollution_observations(parsed_polls(dedup_polls(stream), dedup=False))
 
 
 def hourly_city_aqi(stream: DataFrame) -> DataFrame:
@@ -135,7 +131,8 @@ def write_update_log(aggregates: DataFrame, log_path: str, checkpoint: str,
     updated groups with their epoch to a Parquet update log."""
 
     def append(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("_epoch", F.lit(epoch_id).cast("bigint")).write.mode("append") \
+        # a replayed epoch rewrites its own folder, so the log stays exact
+        batch.withColumn("_epoch", F.lit(epoch_id).cast("bigint")).write.mode("overwrite") \
             .parquet(f"{log_path}/epoch={epoch_id}")
 
     writer = (aggregates.writeStream.outputMode("update").foreachBatch(append)
