@@ -28,7 +28,9 @@ from starflow.sources.store import StarStore
 
 
 def load_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(data_dir, "archives.parquet"))
+    from starflow.sources.polls import spread
+
+    return spread(spark.read.parquet(os.path.join(data_dir, "archives.parquet")))
 
 
 def archive_weather_rows(envelopes: DataFrame) -> DataFrame:

@@ -185,8 +185,17 @@ def _observations(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def grow_from_polls(store: StarStore, polls: DataFrame, **kw) -> int | None:
-    w, p = _observations(polls)
-    return star.grow_star(store, w, p, both_feeds_checked=True, **kw)
+    """Fold a batch of raw polls into the star; the batch is parsed once."""
+    from pyspark import StorageLevel
+
+    from starflow.plans.observations import observation_pair
+
+    parsed = parsed_polls(polls, dedup=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        w, p = observation_pair(parsed)
+        return star.grow_star(store, w, p, both_feeds_checked=True, persist_inputs=False, **kw)
+    finally:
+        parsed.unpersist()
 
 
 def incremental_two_batches_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,9 +240,8 @@ def hourly_run(polls: DataFrame, root: str) -> DataFrame:
     spark = polls.sparkSession
     new = ingest_poll_log(polls, f"{root}/raw", f"{root}/quarantine")
     store = StarStore(spark, f"{root}/star")
-    w, p = _observations(new.withColumn("weather_status", F.lit(200))
-                         .withColumn("pollution_status", F.lit(200)))
-    star.grow_star(store, w, p, both_feeds_checked=True)
+    grow_from_polls(store, new.withColumn("weather_status", F.lit(200))
+                    .withColumn("pollution_status", F.lit(200)))
     staged = {}
     for table in STAR_TABLES:
         path = f"{root}/staging/{table}"

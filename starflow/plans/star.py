@@ -303,7 +303,7 @@ def restrict_to_both_feeds(weather: DataFrame, pollution: DataFrame) -> tuple[Da
 def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
               order: Sequence[str] = POLL_ORDER, pairing: str = "city", mode: str = "new_only",
               epoch: int | None = None, both_feeds_checked: bool = False,
-              pair_keys: Sequence[str] = ("poll_id",)) -> int | None:
+              pair_keys: Sequence[str] = ("poll_id",), persist_inputs: bool = True) -> int | None:
     """Fold one batch of observations into the stored star and commit it.
 
     Dimensions are written first and read back (small, and the facts resolve
@@ -312,13 +312,16 @@ def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
     records every table's row count and next free key, so a batch needs no
     scan of the stored tables to number its rows.  A batch whose stream
     ``epoch`` is already committed is skipped.  Returns the batch id, or None
-    when skipped."""
+    when skipped.  Inputs are persisted for the five writes unless the
+    caller has already persisted what they are projected from
+    (``persist_inputs=False``)."""
     state = store.log.state(epoch)
     if epoch is not None and state["epoch_seen"]:
         return None
-    weather = weather.persist(StorageLevel.MEMORY_AND_DISK)
-    pollution = pollution.persist(StorageLevel.MEMORY_AND_DISK)
-    cached = (weather, pollution)
+    if persist_inputs:
+        weather = weather.persist(StorageLevel.MEMORY_AND_DISK)
+        pollution = pollution.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = (weather, pollution) if persist_inputs else ()
     if not both_feeds_checked:
         weather, pollution = restrict_to_both_feeds(weather, pollution)
     try:

@@ -97,8 +97,13 @@ def build_star_into(spark: SparkSession, data_dir: str, root: str, pairing: str
                     mode: str = "new_only") -> StarStore:
     """Build (or grow) the star stored under ``root`` from the whole poll log."""
     store = StarStore(spark, root)
-    w, p = load_observations(spark, data_dir, dedup=False)
-    star.grow_star(store, w, p, pairing=pairing, mode=mode, both_feeds_checked=True)
+    parsed = load_parsed(spark, data_dir, dedup=False).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        w, p = observation_pair(parsed)
+        star.grow_star(store, w, p, pairing=pairing, mode=mode, both_feeds_checked=True,
+                       persist_inputs=False)
+    finally:
+        parsed.unpersist()
     return store
 
 

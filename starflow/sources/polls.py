@@ -25,9 +25,18 @@ QUARANTINE_REASONS = [
 ]
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a scan at least one partition per core before CPU-heavy parsing.
+
+    A large log arrives as many files and splits and is left alone; a small
+    one stored in few row groups would otherwise parse on a few cores."""
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
 def read_polls(spark: SparkSession, path: str) -> DataFrame:
     """Read the poll log with its declared schema."""
-    return spark.read.schema(POLL_SCHEMA).parquet(path)
+    return spread(spark.read.schema(POLL_SCHEMA).parquet(path))
 
 
 def keep_complete_polls(polls: DataFrame) -> DataFrame:

@@ -53,12 +53,13 @@ def fold_batch_into_star(store: StarStore, pairing: str = "city",
     ``stop_after`` stops the stream once that many batches are committed."""
 
     def fold(batch: DataFrame, epoch_id: int) -> None:
-        polls = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parsed_polls(batch, dedup=False).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            w, p = observation_pair(parsed_polls(polls, dedup=False))
-            star.grow_star(store, w, p, pairing=pairing, epoch=epoch_id, both_feeds_checked=True)
+            w, p = observation_pair(parsed)
+            star.grow_star(store, w, p, pairing=pairing, epoch=epoch_id, both_feeds_checked=True,
+                           persist_inputs=False)
         finally:
-            polls.unpersist()
+            parsed.unpersist()
         if stop_after is not None and store.log.read().filter(F.col("epoch").isNotNull()).count() >= stop_after:
             raise StopAfterCommit(f"stopped after epoch {epoch_id}")
 
