@@ -28,11 +28,12 @@ def previous_in_sequence(df: DataFrame, keys: Sequence[str], order_by: Sequence[
     tagged = df.withColumn("_bucket", bucket)
     inner = Window.partitionBy(*keys, "_bucket").orderBy(*order_by)
     packed = F.struct(*[F.col(v).alias(v) for v in values])
-    with_lag = tagged.withColumn("_prev", F.lag(packed).over(inner)).withColumn(
-        "_first", F.row_number().over(inner) == 1)
-    last_of_bucket = tagged.groupBy(*keys, "_bucket").agg(
-        F.max(F.struct(*[F.col(c) for c in order_by], packed.alias("_v"))).getField("_v")
-        .alias("_last"))
+    with_lag = (tagged.withColumn("_prev", F.lag(packed).over(inner))
+                .withColumn("_first", F.row_number().over(inner) == 1)
+                .withColumn("_is_last", F.lead(F.lit(1)).over(inner).isNull()))
+    # the last row of each bucket comes from the same windowed rows, so both
+    # branches share one exchange and the input is scanned once
+    last_of_bucket = with_lag.filter("_is_last").select(*keys, "_bucket", packed.alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_bucket")
     borders = last_of_bucket.select(*keys, "_bucket", F.lag("_last").over(across).alias("_border"))
     joined = with_lag.join(borders, [*keys, "_bucket"], "left")
