@@ -81,6 +81,11 @@ def ingest_poll_log(polls: DataFrame, history_path: str, quarantine_path: str) -
     return new
 
 
+def append_raw(polls: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
+    """Append each complete poll to the raw history once (see :func:`ingest_poll_log`)."""
+    return ingest_poll_log(polls, history_path, quarantine_path)
+
+
 def ingest_poll_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each complete poll once in a raw history partitioned by fetch date."""
     root = new_run_dir(spark, "ingest")

@@ -286,6 +286,16 @@ def new_pollutant_facts(weather: DataFrame, pollution: DataFrame, dims: Dimensio
     return _number_facts(rows, "pollutants_sk", "pollutants_fact", start)
 
 
+def join_feeds_by_city(weather: DataFrame, pollution: DataFrame) -> DataFrame:
+    """The feeds' many-to-many join on city alone, made distinct: every
+    weather row of a city with every pollution row of that city.  Its size is
+    the product of the two feeds per city, so the star build never calls it;
+    it exists to measure and reproduce that pairing."""
+    w = weather.drop("poll_id", "fetched_at").distinct()
+    p = pollution.drop("poll_id", "fetched_at", "weather_id").distinct()
+    return w.join(p, "city", "inner").distinct()
+
+
 # --------------------------------------------------------------------- build
 
 

@@ -93,6 +93,39 @@ def geocode_vs_payload_coords(geocoded: DataFrame, location_dim: DataFrame) -> D
 
 # ------------------------------------------------------------ live polling
 
+GEOCODE_OUTPUT = T.StructType([
+    T.StructField("city", T.StringType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
+
+def _geocoder(transport: Transport, pause_s: float):
+    def run(batches):
+        for batch in batches:
+            rows = []
+            for rec in batch.itertuples(index=False):
+                status, body = _safe(transport, rec.geocode_url)
+                rows.append((rec.city, status, body))
+                if pause_s:
+                    time.sleep(pause_s)
+            yield pd.DataFrame(rows, columns=GEOCODE_OUTPUT.fieldNames())
+    return run
+
+
+def geocode_with_transport(locations: DataFrame, base: str, transport: Transport,
+                           partitions: int = 1, pause_s: float = 0.2) -> DataFrame:
+    """Resolve a table of names (column ``city``) through a live geocoder:
+    coordinates of the first match; no match or a failed request leaves them
+    null and the row is kept, with the status."""
+    urls = locations.select("city", request_url(base, "geocode", name="city").alias("geocode_url"))
+    replies = urls.repartition(partitions).mapInPandas(_geocoder(transport, pause_s), GEOCODE_OUTPUT)
+    n, parsed = parse_matches()
+    first = F.get(parsed, 0)
+    return replies.select("city", "status", n.cast("int").alias("matches"),
+                          first.getField("lat").alias("lat"), first.getField("lon").alias("lon"))
+
+
 POLL_OUTPUT = T.StructType([
     T.StructField("city", T.StringType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
@@ -127,8 +160,21 @@ def _safe(transport: Transport, url: str) -> tuple[int | None, str | None]:
 
 def fetch_polls(geocoded: DataFrame, base: str, transport: Transport, partitions: int = 1,
                 pause_s: float = 0.2) -> DataFrame:
-    """Poll both services for every resolved place.  A failed request yields
-    a null status for that feed only; unresolved places are not polled."""
+    """Poll both services for every resolved place in one pass.  A failed
+    request yields a null status for that feed only; unresolved places are not
+    polled."""
     urls = request_urls(geocoded, base).join(geocoded.select("place_id", F.col("name").alias("city")),
                                              "place_id").filter(F.col("weather_url").isNotNull())
     return urls.repartition(partitions).mapInPandas(_poller(transport, pause_s), POLL_OUTPUT)
+
+
+def fetch_weather(geocoded: DataFrame, base: str, transport: Transport, **kw) -> DataFrame:
+    """Current weather per resolved place: (city, fetched_at, status, body)."""
+    return fetch_polls(geocoded, base, transport, **kw).select(
+        "city", "fetched_at", F.col("weather_status").alias("status"), F.col("weather_body").alias("body"))
+
+
+def fetch_pollution(geocoded: DataFrame, base: str, transport: Transport, **kw) -> DataFrame:
+    """Current air pollution per resolved place: (city, fetched_at, status, body)."""
+    return fetch_polls(geocoded, base, transport, **kw).select(
+        "city", "fetched_at", F.col("pollution_status").alias("status"), F.col("pollution_body").alias("body"))

@@ -147,6 +147,11 @@ def publish(df: DataFrame, target: str) -> int:
     return version
 
 
+def full_refresh(df: DataFrame, target: str) -> int:
+    """Replace a target table's contents by ``df`` (see :func:`publish`)."""
+    return publish(df, target)
+
+
 def read_published(spark: SparkSession, target: str, ddl: str) -> DataFrame:
     """The current version of a published table."""
     last = CommitLog(spark, f"{target.rstrip('/')}/_commits").last()

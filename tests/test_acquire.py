@@ -60,3 +60,23 @@ def test_unresolved_places_are_not_polled(spark):
     assert u.filter(F.col("geocode_url").contains("appid")).count() == 0
     amb = geocode_ambiguity_report(places, replies)
     assert amb.filter(F.col("matches") < 2).count() == 0
+
+
+def test_geocode_with_transport_keeps_unmatched_rows(spark):
+    from starflow.sources.geocode import geocode_with_transport
+
+    def transport(url):
+        # invented geocoder answers: one match, no match, and a failure
+        if "q=alpha" in url:
+            return 200, json.dumps([{"name": "alpha", "lat": 1.5, "lon": 2.5, "country": "XX"},
+                                    {"name": "alpha", "lat": 9.0, "lon": 9.0, "country": "YY"}])
+        if "q=beta" in url:
+            return 200, "[]"
+        raise ConnectionError("unreachable")
+
+    names = spark.createDataFrame([("alpha",), ("beta",), ("gamma",)], "city string")
+    out = {r["city"]: r for r in geocode_with_transport(names, DEFAULT_SERVICE_BASE, transport,
+                                                        pause_s=0.0).collect()}
+    assert (out["alpha"]["lat"], out["alpha"]["lon"], out["alpha"]["matches"]) == (1.5, 2.5, 2)
+    assert out["beta"]["lat"] is None and out["beta"]["matches"] == 0
+    assert out["gamma"]["status"] is None and out["gamma"]["lat"] is None
