@@ -51,7 +51,7 @@ def variant_schema_to_spark(spark: SparkSession, text: str) -> T.DataType:
     ddl = re.sub(r"\bOBJECT<", "STRUCT<", text)
     ddl = re.sub(r"\bDECIMAL\(\d+,\s*\d+\)", "DOUBLE", ddl)
     ddl = re.sub(r"\bVARIANT\b", "STRING", ddl)
-    return T._parse_datatype_string(ddl)
+    return T.DataType.fromDDL(ddl)
 
 
 def widen(declared: T.DataType, found: T.DataType | None) -> T.DataType:

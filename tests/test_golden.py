@@ -133,3 +133,19 @@ def test_same_dimensions_under_another_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert ny == utc
+
+
+def test_same_keys_under_another_partition_count(spark):
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.001")
+    w, p = load_observations(spark, d, dedup=False)
+    base = sorted(tuple(r) for r in star.build_date_dim(w, p).collect())
+    loc = sorted(tuple(r) for r in star.build_location_dim(w).collect())
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        w, p = load_observations(spark, d, dedup=False)
+        assert sorted(tuple(r) for r in star.build_date_dim(w, p).collect()) == base
+        assert sorted(tuple(r) for r in star.build_location_dim(w).collect()) == loc
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
