@@ -21,8 +21,7 @@ from starflow.functions import epoch_seconds, floor_hour, is_weekend
 from starflow.operators.keys import broadcast_if_small
 from starflow.operators.sequence import runs_of_consecutive
 from starflow.plans import star
-from starflow.plans.star_jobs import load_observations, load_parsed
-from starflow.plans.observations import pollution_observations, weather_observations
+from starflow.plans.star_jobs import load_observations
 
 PM25 = "pollution_components_pm2_5"
 AQI = "pollution_main_aqi"
@@ -122,7 +121,7 @@ def pollution_by_condition(weather: DataFrame, pollution: DataFrame) -> DataFram
         F.avg(AQI).cast("double").alias("mean_aqi"))
     names = star.condition_candidates(weather).select(
         F.col("weather_id").alias("_wid"), "weather_main")
-    out = stats.join(broadcast_if_small(names), stats.weather_id.eqNullSafe(F.col("_wid")), "left")
+    out = stats.join(names, stats.weather_id.eqNullSafe(F.col("_wid")), "left")
     return out.select("weather_id", "weather_main", "readings", "mean_pm2_5", "mean_aqi")
 
 
@@ -157,7 +156,7 @@ def monthly_city_aqi_rank(rd: DataFrame) -> DataFrame:
 
 def country_month_rollup(rd: DataFrame, location_dim: DataFrame) -> DataFrame:
     """Mean PM2.5 by month for each city within its country, each country, and all."""
-    loc = broadcast_if_small(location_dim.select("city", "sys_country"))
+    loc = location_dim.select("city", "sys_country")
     x = rd.join(loc, "city", "left").withColumn("month", F.trunc(F.col("hour").cast("date"), "month"))
     g = x.rollup("month", "sys_country", "city").agg(
         F.count(F.lit(1)).alias("readings"), F.avg(PM25).alias("mean_pm2_5"),
@@ -216,7 +215,7 @@ def temperature_anomaly(weather: DataFrame, z: float = 3.0) -> DataFrame:
     t = weather.filter(F.col("main_temp").isNotNull())
     stats = t.groupBy("city").agg(F.avg("main_temp").alias("city_mean"),
                                   F.stddev_samp("main_temp").alias("city_std"))
-    x = t.select("poll_id", "city", "main_temp").join(broadcast_if_small(stats), "city")
+    x = t.select("poll_id", "city", "main_temp").join(stats, "city")
     score = (F.col("main_temp") - F.col("city_mean")) / F.col("city_std")
     return x.filter((F.col("city_std") > 0) & (F.abs(score) >= z)).select(
         "poll_id", "city", "main_temp", "city_mean", "city_std", score.alias("z"))
@@ -423,9 +422,3 @@ def pollution_episode_sessions_job(spark: SparkSession, data_dir: str) -> DataFr
 def seasonal_trend_decomposition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, daily cycle and remainder of each city's hourly PM2.5."""
     return seasonal_trend_decomposition(_readings(spark, data_dir))
-
-
-__all__ = [name for name in dir() if name.endswith("_job")] + [
-    "readings", "readings_from_star", "hourly_pm25", "weather_observations",
-    "pollution_observations", "load_parsed",
-]

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions import parse_payload
-from starflow.operators.keys import broadcast_if_small
 from starflow.plans import star
 from starflow.plans.observations import pollution_rows, weather_rows
 from starflow.schemas import POLLUTION_PAYLOAD, WEATHER_PAYLOAD
@@ -74,7 +73,7 @@ def archive_location_dim(envelopes: DataFrame) -> DataFrame:
     w = envelopes.filter(F.col("feed") == "weather").withColumn(
         "w", parse_payload("data", WEATHER_PAYLOAD))
     rows = weather_rows(w, ["city", *ARCHIVE_ORDER])
-    polluted = broadcast_if_small(envelopes.filter(F.col("feed") == "pollution").select("city").distinct())
+    polluted = envelopes.filter(F.col("feed") == "pollution").select("city").distinct()
     return star.build_location_dim(rows.join(polluted, "city", "left_semi"), ARCHIVE_ORDER)
 
 

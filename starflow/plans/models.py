@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions import floor_hour
-from starflow.plans.air_quality import AQI, PM25, hourly_pm25, readings
+from starflow.plans.air_quality import AQI, hourly_pm25, readings
 from starflow.plans.star_jobs import load_observations
 
 TERMS = ["intercept", "pm2_5", "humidity"]
@@ -163,7 +163,3 @@ def city_pollution_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Cities grouped by daily PM2.5 profile."""
     _, p = load_observations(spark, data_dir)
     return city_pollution_clusters(readings(p))
-
-
-__all__ = ["PM25", "pm25_next_hour_regression_job", "aqi_classifier_from_weather_job",
-           "city_pollution_clusters_job"]

@@ -13,12 +13,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starflow.functions import ingest_timestamp
-from starflow.operators.keys import anti_join_null_safe, broadcast_if_small
 from starflow.plans import star
-from starflow.plans.observations import pollution_observations, weather_observations
 from starflow.plans.star_jobs import load_observations, polls_path
 from starflow.schemas import LOCATION_DIM, STAR_TABLES
 from starflow.session import checkpointed, new_run_dir
@@ -67,7 +64,9 @@ def ingest_poll_log(polls: DataFrame, history_path: str, quarantine_path: str) -
     fresh = complete_polls(polls).withColumn("fetch_date", F.col("fetched_at").cast("date")) \
         .select(*HISTORY_COLUMNS)
     stored = read_history(spark, history_path)
-    dates = broadcast_if_small(fresh.select("fetch_date").distinct())
+    # a semi join on the partition column lets dynamic partition pruning skip
+    # every stored day the input does not touch
+    dates = fresh.select("fetch_date").distinct()
     known = stored.join(dates, "fetch_date", "left_semi").select("poll_id")
     new = checkpointed(fresh.join(known, "poll_id", "left_anti"))
     new.write.mode("append").partitionBy("fetch_date").parquet(history_path)
@@ -268,7 +267,6 @@ def hourly_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_run(read_polls(spark, polls_path(data_dir)), new_run_dir(spark, "hourly"))
 
 
-__all__ = ["anti_join_null_safe", "ingest_poll_log", "hourly_run"]
 
 
 # ------------------------------------------------------------ acquisition

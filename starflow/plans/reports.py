@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starflow.functions import floor_hour, fold_city_name, seconds_between
-from starflow.operators.keys import broadcast_if_small
 from starflow.operators.reshape import stack_times
 from starflow.operators.sequence import exact_group_median, previous_in_sequence
 from starflow.plans import star
@@ -106,8 +105,8 @@ def timezone_changes(weather: DataFrame) -> DataFrame:
     seq = previous_in_sequence(tz, ["city"], ["fetched_at", "poll_id"], ["timezone"],
                                F.col("fetched_at").cast("date"))
     changes = seq.filter(F.col("has_prev") & (F.col("timezone") != F.col("prev_timezone")))
-    stored = broadcast_if_small(star.build_location_dim(weather).select(
-        "city", F.col("timezone").alias("stored_timezone")))
+    stored = star.build_location_dim(weather).select(
+        "city", F.col("timezone").alias("stored_timezone"))
     return changes.join(stored, "city", "left").select(
         "city", "poll_id", "fetched_at", F.col("prev_timezone").alias("old_timezone"),
         F.col("timezone").alias("new_timezone"), "stored_timezone")
@@ -161,10 +160,10 @@ def pm25_robust_outliers(rd: DataFrame, cutoff: float = 5.0) -> DataFrame:
     the city's median; medians are exact."""
     v = rd.filter(F.col(PM25).isNotNull()).select("city", "hour", F.col(PM25).alias("pm2_5"))
     med = exact_group_median(v, ["city"], "pm2_5", "median").drop("median_count")
-    dev = v.join(broadcast_if_small(med), "city").withColumn(
+    dev = v.join(med, "city").withColumn(
         "_d", F.abs(F.col("pm2_5") - F.col("median")))
     mad = exact_group_median(dev, ["city"], "_d", "mad").drop("mad_count")
-    x = dev.join(broadcast_if_small(mad), "city")
+    x = dev.join(mad, "city")
     score = (F.col("pm2_5") - F.col("median")) / F.col("mad")
     return x.filter((F.col("mad") > 0) & (F.abs(score) > cutoff)).select(
         "city", "hour", "pm2_5", "median", "mad", score.alias("score")).distinct()

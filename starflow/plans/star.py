@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from starflow.functions import calendar_parts, floor_hour
 from starflow.operators.keys import (
     anti_join_null_safe,
-    broadcast_if_small,
     first_per_key,
     number_rows,
 )
@@ -301,11 +300,10 @@ def join_feeds_by_city(weather: DataFrame, pollution: DataFrame) -> DataFrame:
 
 def restrict_to_both_feeds(weather: DataFrame, pollution: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep only cities present in both feeds (a city in one feed reaches no
-    table).  The city lists are small and broadcast, so no feed shuffles."""
-    from starflow.session import checkpointed
-
-    w_cities = broadcast_if_small(checkpointed(weather.select("city").distinct()))
-    p_cities = broadcast_if_small(checkpointed(pollution.select("city").distinct()))
+    table).  The city lists are small aggregates; adaptive execution sees
+    their real size and broadcasts them, so no feed shuffles by city."""
+    w_cities = weather.select("city").distinct()
+    p_cities = pollution.select("city").distinct()
     return (weather.join(p_cities, "city", "left_semi"),
             pollution.join(w_cities, "city", "left_semi"))
 

@@ -11,7 +11,6 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starflow.operators.keys import broadcast_if_small
 from starflow.plans import star

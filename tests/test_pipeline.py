@@ -1,7 +1,6 @@
 """Incremental growth, replay, publishing, CSV round trips, ingest and archives."""
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import functions as F

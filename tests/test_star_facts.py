@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starflow.plans import star, star_jobs as sj, star_sql
 from starflow.session import new_run_dir
-from starflow.sources.store import StarStore
 from tests.compare import assert_same_rows, duck_df
 from tests.conftest import data_dir
 
