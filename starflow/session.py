@@ -49,9 +49,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut a DataFrame's lineage by a reliable checkpoint in the shared folder."""
+    """Cut a DataFrame's lineage by a reliable checkpoint in the shared folder.
+
+    The rows are persisted while the checkpoint is written, so they are
+    computed once; afterwards they are read from the checkpoint files, which
+    survive the loss of any executor (unlike cached blocks or a local
+    checkpoint, which would be recomputed from a lineage that may no longer
+    give the same rows)."""
+    from pyspark import StorageLevel
+
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def unique_name(prefix: str) -> str:
