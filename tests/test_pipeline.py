@@ -165,3 +165,18 @@ def test_corrupt_archive_classes(spark):
     assert report == {3: "unparseable", 4: "wrong_shape", 5: "empty", 6: "wrong_shape"}
     env = read_archives(docs).collect()
     assert [(r["doc_id"], r["city"], r["pos"]) for r in env] == [(1, "c", 0)]
+
+
+def test_hourly_run_twice_changes_nothing(spark, odd):
+    root = new_run_dir(spark, "t-hourly")
+    polls = read_polls(spark, os.path.join(odd, "polls.parquet"))
+    first = {r[0]: r[1] for r in pj.hourly_run(polls, root).collect()}
+    one = build_star_into(spark, odd, new_run_dir(spark, "t-hourly-star"))
+    assert first == {r[0]: r[1] for r in star.table_counts(one).collect()}
+    snap = {t: sorted(tuple(r) for r in read_published(spark, f"{root}/published/{t}", STAR_TABLES[t]).collect())
+            for t in ("location_dim", "weather_dim")}
+    second = {r[0]: r[1] for r in pj.hourly_run(polls, root).collect()}
+    assert second == first
+    for t, rows in snap.items():
+        assert sorted(tuple(r) for r in read_published(spark, f"{root}/published/{t}", STAR_TABLES[t]).collect()) == rows
+    assert pj.read_history(spark, f"{root}/raw").count() == pj.complete_polls(polls).count()
