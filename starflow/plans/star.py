@@ -223,7 +223,15 @@ def _only_new(candidates: DataFrame, stored: DataFrame, cols: Sequence[str],
     if first_build:
         return candidates
     cells = candidates.select("location_sk", "date_sk").distinct()
-    relevant = stored.select(*cols).join(cells, ["location_sk", "date_sk"], "left_semi")
+    lo, hi = cells.agg(F.min("date_sk"), F.max("date_sk")).first()
+    if lo is None:
+        lo, hi = -1, -1
+    # fact files are written sorted by date_sk, so this range reaches the
+    # Parquet scan and skips row groups of hours the batch does not touch
+    window = stored.filter(F.col("date_sk").between(lo, hi) | F.col("date_sk").isNull())
+    keys = cells.select(F.col("location_sk").alias("_l"), F.col("date_sk").alias("_d"))
+    on = F.col("location_sk").eqNullSafe(F.col("_l")) & F.col("date_sk").eqNullSafe(F.col("_d"))
+    relevant = window.select(*cols).join(keys, on, "left_semi")
     return anti_join_null_safe(candidates, relevant, cols)
 
 
@@ -342,6 +350,8 @@ def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
 
         def write(table: str, df: DataFrame) -> DataFrame:
             path = f"{store.path(table)}/batch={batch}"
+            if "date_sk" in df.columns and table.endswith("_fact"):
+                df = df.sortWithinPartitions("date_sk")
             df.write.mode("overwrite").parquet(path)
             fresh = store.spark.read.schema(df.schema).parquet(path)
             added = fresh.count()

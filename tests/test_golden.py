@@ -149,3 +149,18 @@ def test_same_keys_under_another_partition_count(spark):
         assert sorted(tuple(r) for r in star.build_location_dim(w).collect()) == loc
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_rerun_keeps_facts_without_a_reading_time_once(spark):
+    rows = fx.golden_polls() + [
+        fx.poll(20, "alpha", fx.D(4, 1), fx.weather_body(None, None, None, 800, "01d", 290.0),
+                fx.pollution_body(fx.D(4, 1), 9.0)),
+    ]
+    d = _dir(spark, rows)
+    w, p = load_observations(spark, d)
+    store = StarStore(spark, new_run_dir(spark, "golden-null-dt"))
+    star.grow_star(store, w, p, both_feeds_checked=True)
+    n = store.read("weather_fact").count()
+    assert store.read("weather_fact").filter(F.col("date_sk").isNull()).count() == 1
+    star.grow_star(store, w, p, both_feeds_checked=True)
+    assert store.read("weather_fact").count() == n
