@@ -180,3 +180,18 @@ def test_hourly_run_twice_changes_nothing(spark, odd):
     for t, rows in snap.items():
         assert sorted(tuple(r) for r in read_published(spark, f"{root}/published/{t}", STAR_TABLES[t]).collect()) == rows
     assert pj.read_history(spark, f"{root}/raw").count() == pj.complete_polls(polls).count()
+
+
+def test_archive_files_read_like_the_table(spark, odd):
+    from starflow.sources.archives import read_archive_files
+
+    docs = pj.serialize_poll_envelopes_job(spark, odd).filter(F.col("feed") == "weather").limit(5)
+    folder = new_run_dir(spark, "t-archive-files")
+    # one document per file, as archives are stored
+    docs.select("city", "document").write.mode("overwrite").partitionBy("city").text(folder)
+    table = read_archive_files(spark, folder, "weather")
+    assert corrupt_archive_report(table).count() == 0
+    got = read_archives(table).groupBy("city").count()
+    want = docs.select("city", F.col("envelopes").alias("count"))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    assert read_archive_files(spark, folder + "-missing", "weather").count() == 0
