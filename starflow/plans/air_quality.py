@@ -248,6 +248,22 @@ def feed_join_by_city(weather: DataFrame, pollution: DataFrame) -> DataFrame:
                                     (F.col("weather_rows") * F.col("pollution_rows")).alias("pairs"))
 
 
+def pm25_daily_trend(rd: DataFrame) -> DataFrame:
+    """Per city, the least-squares trend of daily mean PM2.5 over time:
+    slope in ug/m3 per day, intercept at the city's first day, r2 and the
+    number of days.  One partial aggregate per city (regression sums), so a
+    city with many readings costs no more than others; null slope with fewer
+    than two days or a single distinct day."""
+    days = city_day_air_quality(rd).filter(F.col("mean_pm2_5").isNotNull())
+    first = days.groupBy("city").agg(F.min("date").alias("_d0"))
+    x = days.join(first, "city").withColumn("_t", F.datediff("date", "_d0").cast("double"))
+    return x.groupBy("city").agg(
+        F.count(F.lit(1)).alias("days"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.regr_slope("mean_pm2_5", "_t").alias("slope_per_day"),
+        F.regr_intercept("mean_pm2_5", "_t").alias("intercept"),
+        F.regr_r2("mean_pm2_5", "_t").alias("r2"))
+
+
 # ---------------------------------------------------------------- gap filling
 
 
@@ -409,6 +425,11 @@ def feed_join_by_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_join_by_city(w, p)
 
 
+def pm25_daily_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear trend of each city's daily mean PM2.5."""
+    return pm25_daily_trend(_readings(spark, data_dir))
+
+
 def gap_fill_interpolation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous hourly PM2.5 per city with interpolated gaps."""
     return gap_fill_interpolation(_readings(spark, data_dir))

@@ -121,3 +121,24 @@ def test_extra_field_adds_a_column(spark):
     flat = fl.flatten_weather_all_fields(polls)
     assert "snow_1h" in flat.columns and "extra_flag" in flat.columns and "main_temp" in flat.columns
     assert flat.first()["snow_1h"] == 0.5
+
+
+def test_daily_trend_equals_numpy_fit(obs):
+    _, _, p = obs
+    rd = aq.readings(p)
+    days = {}
+    for r in aq.city_day_air_quality(rd).filter(F.col("mean_pm2_5").isNotNull()).collect():
+        days.setdefault(r["city"], []).append((r["date"], r["mean_pm2_5"]))
+    got = {r["city"]: r for r in aq.pm25_daily_trend(rd).collect()}
+    assert set(got) == set(days)
+    for city, pts in days.items():
+        d0 = min(d for d, _ in pts)
+        t = np.array([(d - d0).days for d, _ in pts], dtype=float)
+        y = np.array([v for _, v in pts])
+        assert got[city]["days"] == len(pts)
+        if len(set(t)) < 2:
+            assert got[city]["slope_per_day"] is None
+            continue
+        slope, intercept = np.polyfit(t, y, 1)
+        assert math.isclose(got[city]["slope_per_day"], slope, rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(got[city]["intercept"], intercept, rel_tol=1e-6, abs_tol=1e-6)
