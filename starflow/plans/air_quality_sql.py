@@ -235,3 +235,12 @@ SELECT v.city, v.hour, v.pm2_5, m.median, mad.mad, (v.pm2_5 - m.median) / mad.ma
 FROM v JOIN m USING (city) JOIN mad USING (city)
 WHERE mad.mad > 0 AND abs(v.pm2_5 - m.median) / mad.mad > 5
 """
+
+PM25_DAILY_TREND_SQL = _W + _DAYS + """,
+d AS (SELECT *, min(date) OVER (PARTITION BY city) AS d0 FROM days WHERE mean_pm2_5 IS NOT NULL)
+SELECT city, count(*) AS days, min(date) AS first_date, max(date) AS last_date,
+  regr_slope(mean_pm2_5, CAST(date - d0 AS DOUBLE)) AS slope_per_day,
+  regr_intercept(mean_pm2_5, CAST(date - d0 AS DOUBLE)) AS intercept,
+  regr_r2(mean_pm2_5, CAST(date - d0 AS DOUBLE)) AS r2
+FROM d GROUP BY city
+"""
