@@ -148,7 +148,7 @@ def learn_terms(toxic: list[str], clean: list[str]) -> list[str]:
         return held
 
     bad, good = parts(toxic), parts(clean)
-    least = max(3, len(toxic) // 100)
+    least = max(4, len(toxic) // 100)
     marked = {t: n for t, n in bad.items() if n >= least and len(t) >= STEM_LETTERS.start
               and n / len(toxic) > 50 * (good[t] + 0.02 * least) / max(1, len(clean))}
     # near copies of one text repeat its words in the same company; a term keeps varied company
