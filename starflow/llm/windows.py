@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Text bytes hashed at a time; bounds the working memory, not the text.
 CHUNK_BYTES = 2 << 20
@@ -51,7 +52,7 @@ def _powers(n: int) -> np.ndarray:
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice holds about CHUNK_BYTES of ``column``
     (a single longer text stays whole)."""
-    sizes = np.cumsum(pa.compute.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
+    sizes = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False))
     start = 0
     while start < batch.num_rows:
         done = sizes[start - 1] if start else 0
