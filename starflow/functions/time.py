@@ -1,9 +1,9 @@
 """Time functions on zone-less (TIMESTAMP_NTZ) values.
 
 Every function here is independent of the session time zone: epoch seconds
-are read as UTC wall time, and hour flooring is done on epoch arithmetic
-rather than ``date_trunc`` (which returns a zoned timestamp and moves values
-that fall in a daylight-saving gap of the session zone).
+are read as UTC wall time, and differences and hours are taken from the parts
+of a timestamp.  ``date_trunc`` and ``timestamp_diff`` would go through the
+session zone and move values that fall in its daylight-saving gap.
 """
 
 from __future__ import annotations
@@ -27,19 +27,24 @@ def epoch_to_timestamp(c: ColumnOrName) -> Column:
 
 def epoch_seconds(c: ColumnOrName) -> Column:
     """Zone-less timestamp -> whole epoch seconds (floored)."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _col(c))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    t = _col(c)
+    return (F.unix_date(t.cast("date")).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
+
+
+def epoch_micros(c: ColumnOrName) -> Column:
+    """Zone-less timestamp -> epoch microseconds."""
+    fraction = F.date_part(F.lit("SECOND"), _col(c)) - F.second(_col(c))
+    return epoch_seconds(c) * 1_000_000 + (fraction * 1_000_000).cast("bigint")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """end - start in seconds, fractions kept, as a double."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(1e6)
+    return (epoch_micros(end) - epoch_micros(start)).cast("double") / F.lit(1e6)
 
 
 def floor_hour(c: ColumnOrName) -> Column:
     """Truncate a zone-less timestamp to its hour, as a zone-less timestamp."""
-    hours = F.floor(F.timestamp_diff("MINUTE", F.expr(_EPOCH), _col(c)) / F.lit(60))
-    return F.timestamp_add("HOUR", hours, F.expr(_EPOCH))
+    return hour_of(epoch_seconds(c))
 
 
 def hour_of(epoch: ColumnOrName) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,15 +42,37 @@ SPLIT_AT = _dt.datetime(2024, 4, 1)
 # ------------------------------------------------------------- raw history
 
 
+def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A stored Parquet folder, or no rows before its first write.  Any other
+    fault is raised: rows taken for missing would be stored twice."""
+    try:
+        return spark.read.schema(ddl).option("basePath", path).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], ddl)
+
+
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The raw history, partitioned by fetch_date (empty before the first write)."""
-    from pyspark.errors import AnalysisException
+    return _read_or_empty(spark, path, HISTORY_SCHEMA).select(*HISTORY_COLUMNS)
 
-    try:
-        df = spark.read.schema(HISTORY_SCHEMA).option("basePath", path).parquet(path)
-    except AnalysisException:
-        df = spark.createDataFrame([], HISTORY_SCHEMA)
-    return df.select(*HISTORY_COLUMNS)
+
+def fold_history_into_star(spark: SparkSession, history_path: str, store: StarStore) -> None:
+    """Grow the star with every stored poll it has not taken in yet.
+
+    The star's folder lists the history files already folded in.  A run that
+    stops before the list is written folds its files again, which adds nothing,
+    so no stored poll is ever lost or counted twice."""
+    folded = f"{store.root}/_folded"
+    history = spark.read.schema(HISTORY_SCHEMA).option("basePath", history_path).parquet(history_path)
+    rows = history.withColumn("_file", F.col("_metadata.file_path"))
+    files = checkpointed(rows.select("_file").distinct()
+                         .join(_read_or_empty(spark, folded, "_file string"), "_file", "left_anti"))
+    pending = rows.join(files, "_file", "left_semi").select(*HISTORY_COLUMNS)
+    # only complete polls are stored, so both feeds answered
+    grow_from_polls(store, pending.withColumn("weather_status", F.lit(200)).withColumn("pollution_status", F.lit(200)))
+    files.write.mode("append").parquet(folded)
 
 
 def ingest_poll_log(polls: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
@@ -72,10 +95,7 @@ def ingest_poll_log(polls: DataFrame, history_path: str, quarantine_path: str) -
     new.write.mode("append").partitionBy("fetch_date").parquet(history_path)
 
     bad = quarantine(polls)
-    try:
-        old_bad = spark.read.schema(QUARANTINE_DDL).parquet(quarantine_path).select("poll_id")
-    except Exception:
-        old_bad = spark.createDataFrame([], "poll_id bigint")
+    old_bad = _read_or_empty(spark, quarantine_path, QUARANTINE_DDL).select("poll_id")
     bad.join(old_bad, "poll_id", "left_anti").write.mode("append").parquet(quarantine_path)
     return new
 
@@ -238,14 +258,13 @@ def publish_full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_run(polls: DataFrame, root: str) -> DataFrame:
     """One scheduled refresh: store new complete polls (quarantining the
-    rest), grow the star with them, stage every table as headed CSV, then
+    rest), grow the star with all stored polls it lacks, stage every table as headed CSV, then
     publish each table from its staged file.  Publishing starts only after
     all five tables are staged.  Returns rows per published table."""
     spark = polls.sparkSession
-    new = ingest_poll_log(polls, f"{root}/raw", f"{root}/quarantine")
+    ingest_poll_log(polls, f"{root}/raw", f"{root}/quarantine")
     store = StarStore(spark, f"{root}/star")
-    grow_from_polls(store, new.withColumn("weather_status", F.lit(200))
-                    .withColumn("pollution_status", F.lit(200)))
+    fold_history_into_star(spark, f"{root}/raw", store)
     staged = {}
     for table in STAR_TABLES:
         path = f"{root}/staging/{table}"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starflow.functions import floor_hour, fold_city_name, seconds_between
+from starflow.functions import epoch_seconds, floor_hour, fold_city_name, seconds_between
 from starflow.operators.reshape import stack_times
 from starflow.operators.sequence import exact_group_median, previous_in_sequence
 from starflow.plans import star
@@ -30,7 +30,7 @@ def missing_hours_report(parsed: DataFrame) -> DataFrame:
     hours = parsed.select("city", floor_hour("fetched_at").alias("h")).distinct()
     g = hours.groupBy("city").agg(F.min("h").alias("first_hour"), F.max("h").alias("last_hour"),
                                   F.count(F.lit(1)).alias("polled_hours"))
-    expected = (F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour")) + 1).cast("bigint")
+    expected = F.floor((epoch_seconds("last_hour") - epoch_seconds("first_hour")) / 3600).cast("bigint") + 1
     return g.select("city", "first_hour", "last_hour", expected.alias("expected_hours"),
                     "polled_hours", (expected - F.col("polled_hours")).alias("missing_hours"))
 
@@ -128,8 +128,7 @@ def condition_transitions(weather: DataFrame) -> DataFrame:
 def approx_distinct_hours_per_city(parsed: DataFrame) -> DataFrame:
     """Estimated distinct poll hours per city from mergeable HLL sketches,
     with the exact number of complete polls."""
-    h = F.floor(F.timestamp_diff("HOUR", F.expr("timestamp_ntz'1970-01-01 00:00:00'"),
-                                 F.col("fetched_at"))).cast("bigint")
+    h = F.floor(epoch_seconds("fetched_at") / 3600).cast("bigint")
     g = parsed.groupBy("city").agg(F.count(F.lit(1)).alias("polls"),
                                    F.hll_sketch_agg(h, HLL_LG_K).alias("_s"))
     return g.select("city", "polls", F.round(F.hll_sketch_estimate("_s")).cast("bigint").alias("approx_hours"))

@@ -318,7 +318,7 @@ def restrict_to_both_feeds(weather: DataFrame, pollution: DataFrame) -> tuple[Da
 
 def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
               order: Sequence[str] = POLL_ORDER, pairing: str = "city", mode: str = "new_only",
-              epoch: int | None = None, both_feeds_checked: bool = False,
+              epoch: int | None = None, stream: str | None = None, both_feeds_checked: bool = False,
               pair_keys: Sequence[str] = ("poll_id",), persist_inputs: bool = True) -> int | None:
     """Fold one batch of observations into the stored star and commit it.
 
@@ -326,12 +326,12 @@ def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
     against them), then the facts; the batch is committed only after all five
     tables are written, so readers never see part of a batch.  The commit
     records every table's row count and next free key, so a batch needs no
-    scan of the stored tables to number its rows.  A batch whose stream
-    ``epoch`` is already committed is skipped.  Returns the batch id, or None
+    scan of the stored tables to number its rows.  A batch whose ``epoch`` of
+    the same ``stream`` is already committed is skipped.  Returns the batch id, or None
     when skipped.  Inputs are persisted for the five writes unless the
     caller has already persisted what they are projected from
     (``persist_inputs=False``)."""
-    state = store.log.state(epoch)
+    state = store.log.state(epoch, stream)
     if epoch is not None and state["epoch_seen"]:
         return None
     if persist_inputs:
@@ -372,7 +372,7 @@ def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
         write("pollutants_fact", new_pollutant_facts(
             weather, pollution, dims, stored["pollutants_fact"], stored["weather_fact"],
             pairing, mode, pair_keys, first, keys["pollutants_fact"]))
-        store.log.commit(batch, epoch, rows, keys)
+        store.log.commit(batch, epoch, rows, keys, stream)
         return batch
     finally:
         for df in cached:

@@ -29,7 +29,9 @@ from starflow.schemas import STAR_TABLES
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch", T.LongType()),
+        # the micro-batch that made the batch, and the stream it belongs to
         T.StructField("epoch", T.LongType()),
+        T.StructField("stream", T.StringType()),
         T.StructField("committed_at", T.TimestampNTZType()),
         # per table: row count after the batch, and the next free surrogate key
         T.StructField("rows", T.MapType(T.StringType(), T.LongType())),
@@ -62,14 +64,12 @@ class CommitLog:
         row = self.read().agg(F.max("batch")).first()
         return None if row is None else row[0]
 
-    def has_epoch(self, epoch: int) -> bool:
-        return self.read().filter(F.col("epoch") == epoch).limit(1).count() > 0
-
-    def state(self, epoch: int | None = None) -> dict:
-        """The last commit (batch, rows, next_keys) and whether ``epoch`` is
-        already committed, in one small job."""
-        seen = F.max(F.when(F.col("epoch") == F.lit(epoch), 1).otherwise(0)) if epoch is not None \
-            else F.lit(0)
+    def state(self, epoch: int | None = None, stream: str | None = None) -> dict:
+        """The last commit (batch, rows, next_keys) and whether ``epoch`` of
+        ``stream`` is already committed, in one small job.  Every stream counts
+        its own epochs from 0."""
+        same = (F.col("epoch") == F.lit(epoch)) & F.col("stream").eqNullSafe(F.lit(stream))
+        seen = F.max(F.when(same, 1).otherwise(0)) if epoch is not None else F.lit(0)
         row = self.read().agg(
             F.max_by(F.struct("batch", "rows", "next_keys"), F.col("batch")).alias("last"),
             seen.alias("seen")).first()
@@ -82,10 +82,10 @@ class CommitLog:
         }
 
     def commit(self, batch: int, epoch: int | None = None, rows: Mapping[str, int] | None = None,
-               next_keys: Mapping[str, int] | None = None) -> None:
+               next_keys: Mapping[str, int] | None = None, stream: str | None = None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame(
-            [(batch, epoch, now, dict(rows or {}), dict(next_keys or {}))], _LOG_SCHEMA)
+            [(batch, epoch, stream, now, dict(rows or {}), dict(next_keys or {}))], _LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.path)
 
 

@@ -6,7 +6,8 @@ fetch time could not carry one.  State lives in two places:
 
 * the star refresh keeps its state in the stored star itself; each
   micro-batch is folded in by ``foreachBatch`` and committed in the star's
-  commit log under the stream's epoch id, so a replayed epoch is skipped;
+  commit log under the stream's id and epoch, so a replayed epoch is skipped
+  and other streams, or a new checkpoint, never pass for one;
 * the aggregating streams keep Spark state (deduplicated poll ids, group
   aggregates) in the query checkpoint and append every updated group, tagged
   with its epoch, to an update log whose latest row per group is the result.
@@ -14,6 +15,7 @@ fetch time could not carry one.  State lives in two places:
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -33,12 +35,18 @@ class StopAfterCommit(RuntimeError):
     """Raised inside a micro-batch to stop a stream right after a commit."""
 
 
-def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The poll log read as a stream of Parquet files, oldest file first."""
-    return (spark.readStream.schema(POLL_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("latestFirst", "false")
-            .parquet(source))
+def poll_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The poll log read as a stream of Parquet files, oldest file first; a
+    micro-batch takes all files that have arrived, or at most the given number."""
+    reader = spark.readStream.schema(POLL_SCHEMA).option("latestFirst", "false")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps for the life of its checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def _trigger(writer, trigger: str):
@@ -47,7 +55,7 @@ def _trigger(writer, trigger: str):
     return writer.trigger(processingTime=trigger)
 
 
-def fold_batch_into_star(store: StarStore, pairing: str = "city",
+def fold_batch_into_star(store: StarStore, checkpoint: str, pairing: str = "city",
                          stop_after: int | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function growing the star with one micro-batch.
     ``stop_after`` stops the stream once that many batches are committed."""
@@ -56,7 +64,8 @@ def fold_batch_into_star(store: StarStore, pairing: str = "city",
         parsed = parsed_polls(batch, dedup=False).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             w, p = observation_pair(parsed)
-            star.grow_star(store, w, p, pairing=pairing, epoch=epoch_id, both_feeds_checked=True,
+            star.grow_star(store, w, p, pairing=pairing, epoch=epoch_id,
+                           stream=stream_id(store.spark, checkpoint), both_feeds_checked=True,
                            persist_inputs=False)
         finally:
             parsed.unpersist()
@@ -67,14 +76,14 @@ def fold_batch_into_star(store: StarStore, pairing: str = "city",
 
 
 def refresh_star_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str,
-                        trigger: str = "availableNow", max_files_per_trigger: int = 1,
+                        trigger: str = "availableNow", max_files_per_trigger: int | None = None,
                         pairing: str = "city", stop_after: int | None = None) -> StreamingQuery:
     """Fold newly arrived polls into the five star tables, micro-batch by
     micro-batch.  ``trigger`` is 'availableNow' (process what has arrived,
     then stop) or a processing-time interval such as '1 hour'."""
     store = StarStore(spark, store_root)
     writer = (poll_stream(spark, source, max_files_per_trigger).writeStream
-              .foreachBatch(fold_batch_into_star(store, pairing, stop_after))
+              .foreachBatch(fold_batch_into_star(store, checkpoint, pairing, stop_after))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 

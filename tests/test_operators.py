@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from starflow.functions import floor_hour, seconds_between
 from starflow.operators.dimensional import append_facts, assign_keys, distinct_hours
 from starflow.operators.keys import number_rows
 from starflow.operators.reshape import (
@@ -82,3 +84,17 @@ def test_join_feeds_by_city_is_the_product(spark):
     p = spark.createDataFrame([(1, "c", None, 5.0, 800), (2, "c", None, 6.0, 801), (4, "z", None, 1.0, 1)],
                               "poll_id bigint, city string, fetched_at timestamp_ntz, pm double, weather_id bigint")
     assert join_feeds_by_city(w, p).count() == 4
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin", "America/New_York"])
+def test_hours_do_not_depend_on_the_session_zone(spark, zone):
+    """02:30 does not exist in the two other zones on these days."""
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = spark.sql("""SELECT timestamp_ntz'2024-03-31 02:30:15.25' AS a, timestamp_ntz'2024-03-31 03:10:00' AS b
+                            UNION ALL SELECT timestamp_ntz'2024-03-10 02:30:15.25', timestamp_ntz'2024-03-10 03:10:00'""")
+        got = rows.select(floor_hour("a").cast("string"), floor_hour("b").cast("string"), seconds_between("a", "b")).collect()
+        assert sorted(map(tuple, got)) == [(f"{day} 02:00:00", f"{day} 03:00:00", 2384.75) for day in ("2024-03-10", "2024-03-31")]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -16,7 +16,7 @@ from starflow.plans.star_jobs import (
 from starflow.schemas import LOCATION_DIM, STAR_TABLES, WEATHER_DIM
 from starflow.session import new_run_dir
 from starflow.sources.archives import corrupt_archive_report, read_archives
-from starflow.sources.csv_tables import MalformedCsv, read_csv_table, read_staged_lines, write_csv_table
+from starflow.sources.csv_tables import MalformedCsv, parse_lines, read_csv_table, read_staged_lines, write_csv_table
 from starflow.sources.polls import read_polls
 from starflow.sources.store import StarStore, publish, read_published
 from tests.compare import assert_same_rows
@@ -195,3 +195,18 @@ def test_archive_files_read_like_the_table(spark, odd):
     want = docs.select("city", F.col("envelopes").alias("count"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
     assert read_archive_files(spark, folder + "-missing", "weather").count() == 0
+
+
+def test_stored_polls_reach_the_star_after_a_stopped_run(spark, tmp_path):
+    """A run that stops between storing polls and growing the star loses none."""
+    polls = read_polls(spark, os.path.join(data_dir("sf0.001"), "polls.parquet"))
+    pj.ingest_poll_log(polls, f"{tmp_path}/a/raw", f"{tmp_path}/a/quarantine")
+    again = {r["table_name"]: r["rows"] for r in pj.hourly_run(polls, f"{tmp_path}/a").collect()}
+    whole = {r["table_name"]: r["rows"] for r in pj.hourly_run(polls, f"{tmp_path}/b").collect()}
+    assert again == whole and all(whole.values())
+
+
+def test_an_empty_last_field_is_a_field(spark):
+    lines = spark.createDataFrame([(2, "1,x"), (3, "2,"), (4, "3"), (5, "4,y,z"), (6, '5,"q,r"')], "line_no long, line string")
+    got = {r["line_no"]: r["_bad"] for r in parse_lines(lines, ["a", "b"], "a bigint, b string").collect()}
+    assert got == {2: False, 3: False, 4: True, 5: True, 6: False}

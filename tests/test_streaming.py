@@ -47,7 +47,7 @@ def test_refresh_stream_equals_batch_build(spark, staged):
 def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, staged):
     d, src = staged
     root = new_run_dir(spark, "t-restart")
-    rs.run_to_end(rs.refresh_star_stream(spark, src, f"{root}/star", f"{root}/ck", stop_after=1))
+    rs.run_to_end(rs.refresh_star_stream(spark, src, f"{root}/star", f"{root}/ck", max_files_per_trigger=1, stop_after=1))
     store = StarStore(spark, f"{root}/star")
     assert store.log.read().count() == 1
     rs.run_to_end(rs.refresh_star_stream(spark, src, f"{root}/star", f"{root}/ck"))
