@@ -36,7 +36,7 @@ def staged(spark):
 def test_refresh_stream_equals_batch_build(spark, staged):
     d, src = staged
     root = new_run_dir(spark, "t-stream")
-    rs.run_to_end(rs.refresh_star_stream(spark, src, f"{root}/star", f"{root}/ck"))
+    rs.run_to_end(rs.refresh_star_stream(spark, src, f"{root}/star", f"{root}/ck", max_files_per_trigger=1))
     store = StarStore(spark, f"{root}/star")
     batch = build_star_into(spark, d, new_run_dir(spark, "t-stream-batch"))
     assert_same_rows(star_natural_weather_facts(store), star_natural_weather_facts(batch))
@@ -50,13 +50,23 @@ def test_restart_from_checkpoint_loses_and_repeats_nothing(spark, staged):
     rs.run_to_end(rs.refresh_star_stream(spark, src, f"{root}/star", f"{root}/ck", max_files_per_trigger=1, stop_after=1))
     store = StarStore(spark, f"{root}/star")
     assert store.log.read().count() == 1
-    rs.run_to_end(rs.refresh_star_stream(spark, src, f"{root}/star", f"{root}/ck"))
+    rs.run_to_end(rs.refresh_star_stream(spark, src, f"{root}/star", f"{root}/ck", max_files_per_trigger=1))
     epochs = [r[0] for r in store.log.read().select("epoch").collect()]
     assert len(epochs) == len(set(epochs)) == 4
     batch = build_star_into(spark, d, new_run_dir(spark, "t-restart-batch"))
     assert_same_rows(star_natural_pollutant_facts(store), star_natural_pollutant_facts(batch))
 
 
+def test_a_second_stream_on_the_same_star_loses_nothing(spark, staged):
+    """Both streams count from epoch 0; the second must not pass for the first."""
+    d, src = staged
+    root = new_run_dir(spark, "t-two-streams")
+    rs.run_to_end(rs.refresh_star_stream(spark, src, f"{root}/star", f"{root}/ck1", max_files_per_trigger=1, stop_after=1))
+    rs.run_to_end(rs.refresh_star_stream(spark, src, f"{root}/star", f"{root}/ck2"))
+    batch = build_star_into(spark, d, new_run_dir(spark, "t-two-streams-batch"))
+    assert_same_rows(star_natural_weather_facts(StarStore(spark, f"{root}/star")), star_natural_weather_facts(batch))
+
+
 def test_dedup_stream_passes_each_poll_once(spark, staged):
     d, src = staged
     root = new_run_dir(spark, "t-dedup")
