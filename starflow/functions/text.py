@@ -13,13 +13,13 @@ from starflow.functions.time import ColumnOrName, _col
 
 
 @F.pandas_udf(T.StringType())
-def _nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+def _folded(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: " ".join(unicodedata.normalize("NFC", v).casefold().split()) if isinstance(v, str) else v)
 
 
 def fold_city_name(c: ColumnOrName) -> Column:
     """Folded form of a name: NFC normalization, trimmed, runs of white space
-    made one space, case-folded.  Spark has no Unicode normalization built in,
-    so NFC runs in an Arrow-batched pandas UDF; the rest stays JVM-side."""
-    spaced = F.regexp_replace(F.trim(_nfc(_col(c))), r"\s+", " ")
-    return F.lower(spaced)
+    made one space, case-folded ('Straße' and 'STRASSE' agree).  Spark has
+    neither Unicode normalization nor full case folding built in, so this runs
+    in an Arrow-batched pandas UDF."""
+    return _folded(_col(c))

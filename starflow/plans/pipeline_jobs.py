@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from starflow.functions import ingest_timestamp
 from starflow.plans import star
-from starflow.plans.star_jobs import load_observations, polls_path
+from starflow.plans.star_jobs import build_star_into, load_observations, polls_path
 from starflow.schemas import LOCATION_DIM, STAR_TABLES
 from starflow.session import checkpointed, new_run_dir
 from starflow.sources.csv_tables import (
     file_lines,
+    malformed_lines,
     read_csv_table,
     read_staged_lines,
     read_stored_table,
+    read_stored_tables,
     write_csv_table,
 )
 from starflow.sources.polls import complete_polls, parsed_polls, quarantine, read_polls
@@ -114,8 +116,11 @@ def ingest_poll_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_polls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct poll that cannot be stored, with the first reason."""
-    return quarantine(read_polls(spark, polls_path(data_dir)))
+    """Write every distinct poll that cannot be stored, with the first reason,
+    to a quarantine table; returns that table."""
+    path = new_run_dir(spark, "quarantine")
+    quarantine(read_polls(spark, polls_path(data_dir))).write.parquet(path)
+    return spark.read.schema(QUARANTINE_DDL).parquet(path)
 
 
 # -------------------------------------------------------------- archives out
@@ -150,10 +155,23 @@ def prior_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, "prior_tables.parquet"))
 
 
+def _written(tables: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each table to its own folder under ``root`` and read it back."""
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{name}")
+    return {name: table.sparkSession.read.schema(table.schema).parquet(f"{root}/{name}") for name, table in tables.items()}
+
+
+def import_stored_tables(prior: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Store the five CSV tables of an earlier run as typed tables under
+    ``root``, and beside them, as ``malformed``, the lines that don't fit."""
+    return _written({**read_stored_tables(prior, STAR_TABLES), "malformed": malformed_lines(prior, STAR_TABLES)}, root)
+
+
 def read_stored_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored weather_fact.csv of an earlier run as a typed table."""
-    return read_stored_table(prior_tables(spark, data_dir), "weather_fact.csv",
-                             STAR_TABLES["weather_fact"])
+    """The five stored tables of an earlier run as typed tables; returns the
+    weather facts."""
+    return import_stored_tables(prior_tables(spark, data_dir), new_run_dir(spark, "stored"))["weather_fact"]
 
 
 def load_staged_csv(lines: DataFrame, ddl: str, target: str) -> DataFrame:
@@ -171,11 +189,18 @@ def load_staged_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_star_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write weather_dim as headed CSV and read it back with its types."""
-    w, _ = load_observations(spark, data_dir)
-    path = new_run_dir(spark, "export") + "/weather_dim"
-    write_csv_table(star.build_weather_dim(w), path)
-    return read_csv_table(spark, path, STAR_TABLES["weather_dim"])
+    """Write the five star tables as headed CSV; returns weather_dim, read back
+    with its types."""
+    root = new_run_dir(spark, "export")
+    return export_star_csv(build_star_into(spark, data_dir, f"{root}/star"), f"{root}/csv")["weather_dim"]
+
+
+def export_star_csv(store: StarStore, root: str) -> dict[str, DataFrame]:
+    """Write each star table as headed CSV under ``root``; returns the tables
+    as read back."""
+    for table in STAR_TABLES:
+        write_csv_table(store.read(table), f"{root}/{table}", single_file=False)
+    return {t: read_csv_table(store.spark, f"{root}/{t}", ddl) for t, ddl in STAR_TABLES.items()}
 
 
 def upsert_stored_dimensions(prior: DataFrame, weather: DataFrame,
@@ -193,9 +218,10 @@ def upsert_stored_dimensions(prior: DataFrame, weather: DataFrame,
 
 
 def upsert_from_stored_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored location dimension grown with the poll log."""
+    """The three stored dimensions grown with the poll log; returns the locations."""
     w, p = load_observations(spark, data_dir)
-    return upsert_stored_dimensions(prior_tables(spark, data_dir), w, p)["location_dim"]
+    grown = upsert_stored_dimensions(prior_tables(spark, data_dir), w, p)
+    return _written(grown, new_run_dir(spark, "grown"))["location_dim"]
 
 
 # ----------------------------------------------------- incremental batches

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starflow.functions.text import fold_city_name
 from starflow.plans import pipeline_jobs as pj
 from starflow.plans import star
 from starflow.plans.star_jobs import (
@@ -82,7 +83,7 @@ def test_csv_round_trip_keeps_text_nulls_and_types(spark):
     # invented descriptions with commas, quotes, doubled and trailing spaces, non-ASCII letters
     rows = [(0, 800, "Clear", 'sky, "very" clear', "01d"), (1, 801, "Clouds", "a  few  clouds ", "02n"),
             (2, 802, "Clouds", "brouillard épais", "03d"), (3, None, None, None, None),
-            (4, 803, "Mist", "line\nbreak", "04d")]
+            (4, 803, "Mist", "line\nbreak", "04d"), (5, 804, "", "", None)]
     df = spark.createDataFrame(rows, WEATHER_DIM)
     path = new_run_dir(spark, "t-csv") + "/weather_dim"
     write_csv_table(df, path)
@@ -90,6 +91,35 @@ def test_csv_round_trip_keeps_text_nulls_and_types(spark):
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
+def test_exported_tables_equal_the_star(spark, odd):
+    root = new_run_dir(spark, "t-export")
+    store = build_star_into(spark, odd, f"{root}/star")
+    back = pj.export_star_csv(store, f"{root}/csv")
+    assert set(back) == set(STAR_TABLES)
+    for table in STAR_TABLES:
+        assert_same_rows(back[table], store.read(table))
+
+
+def test_imported_tables_report_lines_that_do_not_fit(spark, odd):
+    # a made-up line with too few fields and one whose key is no number
+    broken = spark.createDataFrame([(-1, "weather_dim.csv", 901, "7,800"), (-2, "weather_dim.csv", 902, "x,800,Clear,sky,01d")],
+                                   "line_id bigint, file_name string, line_no bigint, line string")
+    prior = pj.prior_tables(spark, odd)
+    tables = pj.import_stored_tables(prior.unionByName(broken), new_run_dir(spark, "t-import"))
+    assert set(tables) == {*STAR_TABLES, "malformed"}
+    assert sorted(tuple(r) for r in tables["malformed"].collect()) == [("weather_dim.csv", 901), ("weather_dim.csv", 902)]
+    for name in STAR_TABLES:
+        lines = prior.filter((F.col("file_name") == f"{name}.csv") & (F.col("line_no") > 1)).count()
+        assert tables[name].count() == lines + 2 * (name == "weather_dim")
+
+
+def test_city_names_fold_case_spaces_and_unicode_forms(spark):
+    # invented spellings: tab, no-break space, sharp s, decomposed umlaut
+    names = ["\tBad  Straße", "BAD\u00a0STRASSE ", "Mu\u0308hl", "M\u00fcHL", None]
+    rows = spark.createDataFrame([(n,) for n in names], "city string").select(fold_city_name("city")).collect()
+    assert [r[0] for r in rows] == ["bad strasse", "bad strasse", "m\u00fchl", "m\u00fchl", None]
+
+
 def test_staged_load_fails_on_malformed_line(spark):
     lines = spark.createDataFrame([
         (1, "date_sk,date_time,date,year,month,day,weekday,hour,is_weekend"),
