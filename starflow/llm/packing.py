@@ -8,6 +8,10 @@ moments, what a queue has been served after any window follows from its
 cumulative share alone, so all windows are filled in parallel, and deficits
 carry across partitions without passing state.
 
+Sources too small for a queue of their own share one.  In it documents follow
+one another by how much of their own source has gone before, so that each of
+these sources is also spent evenly, to within about a document.
+
 Documents are cut where a window's allowance ends; only the last window of all
 is padded.
 """
@@ -18,7 +22,6 @@ import itertools
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +34,12 @@ from starflow.llm.tokens import text_encoder, tokenizer_path
 from starflow.llm.windows import slices
 from starflow.session import read_table
 
-#: Sources with at least this share of the rows get a queue of their own; the rest share one.
-MIN_ROW_SHARE = 1 / 64
-#: Queues with a smaller share of the tokens than this are served together.
+#: Sources with at least this share of the tokens, or a target, get a queue of their own; the rest share one.
 MIN_TOKEN_SHARE = 1 / 256
+#: Largest table of places, in rows, that is sent to every executor.
+MAX_SENT_ROWS = 1_000_000
+#: Parts into which the order of the shared queue is divided.
+SHARED_PARTS = 4096
 
 
 class Mixture:
@@ -62,20 +67,19 @@ class Mixture:
             self.marks.append((sum(served), [0, *itertools.accumulate(served)]))
         self.moments = [m[0] for m in self.marks]
 
-    @lru_cache(maxsize=1 << 14)
-    def served(self, n_windows: int) -> list[int]:
-        """Running sum over queues of the tokens served in the first windows."""
+    def served(self, n_windows: int, queue: int) -> int:
+        """Tokens served in the first windows from the queues before ``queue``."""
         now = min(n_windows * self.window, self.total)
         k = min(bisect_right(self.moments, now), len(self.marks) - 1)
         if not k:
-            return self.marks[0][1]
+            return 0
         (start, before), (end, after) = self.marks[k - 1:k + 1]
-        return [b + (now - start) * (a - b) // (end - start) for a, b in zip(after, before)]
+        return before[queue] + (now - start) * (after[queue] - before[queue]) // (end - start)
 
     def pieces(self, queue: int, start: int, n: int) -> Iterator[tuple[int, int, int, int]]:
         """Where a queue's tokens ``start`` to ``start + n`` go: window, offset
         in it, offset in the document, length."""
-        upto = lambda i: (s := self.served(i))[queue + 1] - s[queue]
+        upto = lambda i: self.served(i, queue + 1) - self.served(i, queue)
         low, high = 0, -(-self.total // self.window)
         while low < high:  # the first window after which more than ``start`` has been served
             middle = (low + high) // 2
@@ -84,7 +88,7 @@ class Mixture:
         while done < n:
             size = min(n - done, upto(low + 1) - start - done)
             if size > 0:
-                offset = self.served(low + 1)[queue] - self.served(low)[queue] + start + done - upto(low)
+                offset = self.served(low + 1, queue) - self.served(low, queue) + start + done - upto(low)
                 yield low, offset, done, size
                 done += size
             low += 1
@@ -92,7 +96,7 @@ class Mixture:
 
 def _tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Token ids per document, with each document's place among the tokens of
-    its queue in its partition."""
+    its source in its partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -103,16 +107,38 @@ def _tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
             ids, sizes = encoder.encode(batch.column("text"), end_id)
             data, ends = ids.astype(kind).tobytes(), np.cumsum(sizes) * kind().itemsize
             places = []
-            for queue, n in zip(batch.column("queue").to_pylist(), sizes.tolist()):
-                places.append(done.get(queue, 0))
-                done[queue] = places[-1] + n
+            for source, n in zip(batch.column("source").to_pylist(), sizes.tolist()):
+                places.append(done.get(source, 0))
+                done[source] = places[-1] + n
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "queue": batch.column("queue"),
+                "doc_id": batch.column("doc_id"), "source": batch.column("source"),
                 "part": pa.array([part] * len(sizes), pa.int32()), "place": pa.array(places, pa.int64()),
                 "n_tokens": pa.array(sizes, pa.int64()),
                 "ids": pa.array([data[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())], pa.binary())})
 
-    return docs.mapInArrow(run, "doc_id long, queue string, part int, place long, n_tokens long, ids binary")
+    return docs.mapInArrow(run, "doc_id long, source string, part int, place long, n_tokens long, ids binary")
+
+
+def _in_shared_queue(tokens: DataFrame, before: DataFrame) -> DataFrame:
+    """Documents of small sources with their places in the queue they share.
+
+    A document's turn is the part of its source's tokens that precedes a point
+    in it.  The point depends on the source, or else all sources of one
+    document would come at once.
+    """
+    totals = before.groupBy("source").agg(F.sum("n").alias("total"))
+    point = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    turns = (tokens.join(before.select("source", "part", "base").join(totals, "source"), ["source", "part"])
+             .withColumn("turn", (F.col("base") + F.col("place") + point * F.col("n_tokens")) / F.col("total"))
+             .withColumn("nth", F.least(F.floor(F.col("turn") * SHARED_PARTS), F.lit(SHARED_PARTS - 1)).cast("int")))
+    turns = stored(turns.select("doc_id", "source", "part", "place", "n_tokens", "ids", "turn", "nth"), "packing-shared")
+    sums = sorted((r["nth"], r["n"]) for r in turns.groupBy("nth").agg(F.sum("n_tokens").alias("n")).collect())
+    starts = itertools.accumulate((n for _, n in sums), initial=0)
+    firsts = tokens.sparkSession.createDataFrame([(nth, start) for (nth, _), start in zip(sums, starts)], "nth int, first long")
+    earlier = W.partitionBy("nth").orderBy("turn", "source", "part", "place").rowsBetween(W.unboundedPreceding, -1)
+    return (turns.withColumn("within", F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)))
+            .join(F.broadcast(firsts), "nth")
+            .select("doc_id", (F.col("first") + F.col("within")).alias("place"), "n_tokens", "ids"))
 
 
 def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,43 +159,43 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
                    shares: Mapping[str, float] | None = None) -> DataFrame:
     """Pack whole documents into sequences of ``window`` tokens.
 
-    ``shares`` gives sources their target proportion of every window; by
-    default each has its share of all tokens, so the queues end together.
+    ``shares`` gives sources their target proportion of every window; sources
+    without one follow when those with one have run dry.  By default each
+    source has its share of all tokens, so all end together.
     Returns one row per sequence: sequence_id, ids (little-endian unsigned
     integers of 16 bits, or 32 for a larger vocabulary) and, for each piece in
     order, doc_ids, starts, lengths and doc_tokens.
 
-    A null or empty text is a document of just ``end_id``.  Null sources share
-    the queue of small sources.  An empty table gives no sequences.
+    A null or empty text is a document of just ``end_id``.  Rows without a
+    source count as one source.  An empty table gives no sequences.
     """
+    # named sources are marked, so that the empty name stays free for rows without one
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
-                       F.col(source_col).cast("string").alias("queue"))
-    if shares is None:
-        # at most 64 sources can hold a 64th of the rows each
-        counts = rows.groupBy("queue").count()
-        n = counts.agg(F.sum("count")).first()[0] or 0
-        own = [r["queue"] for r in counts.where(F.col("count") >= n * MIN_ROW_SHARE).collect() if r["queue"] is not None]
-    else:
-        own = list(shares)
-    queue = F.when(F.col("queue").isin(own), F.concat(F.lit("="), "queue")).otherwise(F.lit(""))
-    tokens = stored(_tokenized(rows.withColumn("queue", queue), tokenizer, end_id), "packing-tokens")
-
-    totals = {r["queue"]: r["n"] for r in tokens.groupBy("queue").agg(F.sum("n_tokens").alias("n")).collect()}
-    merged, groups = sum(totals.values()), []
-    for name in sorted(totals, key=lambda q: (totals[q], q)):
-        if groups and sum(totals[q] for q in groups[-1]) < merged * MIN_TOKEN_SHARE:
-            groups[-1].append(name)
-        else:
-            groups.append([name])
-    number = {name: k for k, names in enumerate(groups) for name in names}
-    targets = shares and [sum(shares.get(q[1:], 0.0) for q in names) for names in groups]
-    mixture = Mixture([sum(totals[q] for q in names) for names in groups], window, targets)
-
-    numbers = F.create_map(*[F.lit(x) for pair in number.items() for x in pair]) if number else F.lit(None)
-    parts = (tokens.groupBy("queue", "part").agg(F.sum("n_tokens").alias("n"))
-             .withColumn("number", numbers[F.col("queue")] if number else F.lit(0)))
-    before = W.partitionBy("number").orderBy("part", "queue").rowsBetween(W.unboundedPreceding, -1)
-    parts = parts.select("queue", "part", "number", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
+                       F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("")).alias("source"))
+    tokens = stored(_tokenized(rows, tokenizer, end_id), "packing-tokens")
+
+    targets = {f"={name}": share for name, share in (shares or {}).items()}
+    total, last_part = (x or 0 for x in tokens.agg(F.sum("n_tokens"), F.max("part")).first())
+    large = F.col("n") >= total * MIN_TOKEN_SHARE
+    sizes = tokens.groupBy("source").agg(F.sum("n_tokens").alias("n"))
+    queues = sorted((r["n"], r["source"]) for r in sizes.where(large | F.col("source").isin(list(targets))).collect())
+    own, totals = [name for _, name in queues], [n for n, _ in queues]
+    left = total - sum(totals)
+    mixture = Mixture([*totals, left], window, shares and [*(targets.get(name, 0.0) for name in own), 0.0])
+
+    parts = tokens.groupBy("source", "part").agg(F.sum("n_tokens").alias("n"))
+    earlier = W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
+    before = parts.withColumn("base", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    alone = F.col("source").isin(own)
+    number = F.array_position(F.array(*map(F.lit, own)).cast("array<string>"), F.col("source")).cast("int") - 1
+    bases = before.where(alone).select("source", "part", "base")
+    if len(own) * (last_part + 1) <= MAX_SENT_ROWS:
+        bases = F.broadcast(bases)  # so the tokens needn't be shuffled for it
+    placed = (tokens.where(alone).join(bases, ["source", "part"])
+              .select("doc_id", number.alias("number"), (F.col("base") + F.col("place")).alias("place"), "n_tokens", "ids"))
+    if left:
+        shared = _in_shared_queue(tokens.where(~alone), before.where(~alone))
+        placed = placed.unionByName(shared.withColumn("number", F.lit(len(own))))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["sequence_id", "offset", "doc_id", "start", "length", "doc_tokens", "ids"]
@@ -182,9 +208,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
                         out.append((sequence, offset, doc, start, size, n, ids[start * width:(start + size) * width]))
                 yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*out)))))
 
-    pieces = (tokens.join(parts, ["queue", "part"])
-              .select("doc_id", F.col("number").cast("int"), (F.col("base") + F.col("place")).alias("place"), "n_tokens", "ids")
-              .mapInArrow(cut, "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary"))
+    pieces = placed.select("doc_id", "number", "place", "n_tokens", "ids").mapInArrow(
+        cut, "sequence_id long, offset long, doc_id long, start long, length long, doc_tokens long, ids binary")
     return (pieces.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
             .mapInArrow(_assemble, "sequence_id long, ids binary, doc_ids array<long>, starts array<long>, "
                                    "lengths array<long>, doc_tokens array<long>"))

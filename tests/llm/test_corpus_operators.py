@@ -138,6 +138,37 @@ def test_packing(docs, shares):
         assert at == min(512, total - 512 * sequence)
 
 
+def served_by_window(rows, spark, window, shares=None):
+    """Tokens per source after each window, and all tokens per source."""
+    docs = spark.createDataFrame([(i, text, source) for i, (text, source) in enumerate(rows)], "doc_id long, text string, source string")
+    packed = packing.pack_documents(docs, tokenizer_path("word_bpe_49k.json"), window=window, shares=shares)
+    names = sorted({source for _, source in rows})
+    counts = np.zeros((packed.count(), len(names)), int)
+    for row in packed.collect():
+        for doc, size in zip(row["doc_ids"], row["lengths"]):
+            counts[row["sequence_id"], names.index(rows[doc][1])] += size
+    return counts.cumsum(axis=0), counts.sum(axis=0)
+
+
+@pytest.mark.parametrize("n_sources", [100, 400])
+def test_packing_keeps_proportions_of_small_sources(spark, n_sources):
+    rows = [("one two three four five six", f"s{i // 8}") for i in range(8 * n_sources)]
+    served, totals = served_by_window(rows, spark, 700)
+    longest = totals.max() / 8
+    due = np.minimum(np.arange(1, len(served) + 1) * 700 / totals.sum(), 1)[:, None] * totals
+    assert len(served) > 5 and abs(served - due).max() <= 2 * longest
+
+
+def test_packing_without_documents(empty):
+    assert packing.pack_documents(empty, tokenizer_path("word_bpe_49k.json")).count() == 0
+
+
+def test_packing_keeps_targets_of_small_sources(spark):
+    rows = [("one two three four five six", "small")] * 4 + [("one two three four five six", "large")] * 2000
+    served, totals = served_by_window(rows, spark, 20, {"small": 0.5, "large": 0.5})
+    assert totals[1] < totals.sum() / 256 and served[0].tolist() == [10, 10]
+
+
 def test_languages(spark):
     english = "the house and the garden were quiet while the people waited for rain in the morning"
     german = "das haus und der garten waren still während die leute am morgen auf den regen warteten"
