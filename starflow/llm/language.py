@@ -27,6 +27,9 @@ from starflow.session import read_table
 SAMPLE_DOCS, DICTIONARY_BYTES = 300, 1 << 17
 BLOCK_BYTES, LEVEL = 2048, 6
 UNKNOWN = "und"
+#: A margin that separates learnt languages from others.  Of held-out documents in learnt languages, all but some
+#: of a few words and rare mixed ones lie above it (most above 0.1); texts in other languages lie below.
+CLEAR_MARGIN = 0.02
 
 _NO_LETTER = re.compile(r"[\W\d_]+")
 

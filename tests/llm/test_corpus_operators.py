@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from starflow.llm import chat, decontaminate, exact_dedup, html_text, language, licences, near_duplicates, packing
 from starflow.llm import token_files, toxicity
 from starflow.llm.components import connected_components
@@ -181,6 +182,16 @@ def test_languages(spark):
     assert {r["doc_id"] for r in language.keep_identified(asked, learnt).collect()} == {1, 2}
 
 
+def test_pipeline_drops_texts_in_unlearnt_languages(spark):
+    english = "the house and the garden were quiet while the people waited for rain in the morning"
+    german = "das haus und der garten waren still während die leute am morgen auf den regen warteten"
+    finnish = "kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan"
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([(english, "en"), (german, "de")] * 30)]
+    rows += [(100, finnish, None), (101, "все люди рождаются свободными и равными", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.identified(spark, docs, "").collect()} == set(range(60))
+
+
 def test_toxicity_lexicon_and_context():
     lexicon = toxicity.Lexicon(["horrid*", "nastyword"])
     assert [lexicon.find(w) for w in ("horridly", "nastyword", "nastwword", "nastyyword", "nastword", "nasty", "fine")] == [2, 2, 1, 1, 1, 0, 0]
