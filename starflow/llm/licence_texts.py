@@ -1,9 +1,12 @@
 """Texts of common licences and the notices that stand for them.
 
 Texts follow the published wording; how they are compared makes case,
-punctuation, line breaks and copyright lines irrelevant.
+punctuation, line breaks and copyright lines irrelevant.  Long texts lie in the
+folder ``licence_files``, named by SPDX identifier.
 """
 
+from importlib.resources import files
+
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
 INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
 SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
@@ -62,11 +65,38 @@ derived from this software without specific prior written permission.
 LICENCE_TITLES = {"MIT": "MIT License", "ISC": "ISC License", "0BSD": "BSD Zero Clause License",
                   "BSD-2-Clause": "BSD 2-Clause License", "BSD-3-Clause": "BSD 3-Clause License"}
 
+#: The line after which some licences explain how to apply them; copies often end there.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Identifier and text of every known licence, in the forms in which it is
+    usually copied."""
+    found = [(name, text) for name, text in LICENCE_TEXTS.items()]
+    found += [(name, f"{LICENCE_TITLES[name]}\n\n{text}") for name, text in LICENCE_TEXTS.items()]
+    for file in (files("starflow.llm") / "licence_files").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        forms = {text, terms, terms + end}
+        found += [(name, form) for form in forms | {x.replace("http://", "https://") for x in forms}]
+    return found
+
+
 #: Whole lines that put a text under a licence.
 NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.", "SPDX-License-Identifier: Apache-2.0"],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   'Licensed under the Apache License, Version 2.0 (the "License");', "SPDX-License-Identifier: Apache-2.0"],
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.", "SPDX-License-Identifier: MIT"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0-only"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0"],
+    "GPL-2.0": ["SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-or-later"],
+    "LGPL-2.1": ["SPDX-License-Identifier: LGPL-2.1-only", "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "LGPL-3.0": ["SPDX-License-Identifier: LGPL-3.0-only", "SPDX-License-Identifier: LGPL-3.0-or-later"],
+    "MPL-2.0": ["SPDX-License-Identifier: MPL-2.0"],
+    "ISC": ["SPDX-License-Identifier: ISC"],
+    "0BSD": ["SPDX-License-Identifier: 0BSD"],
+    "BSD-2-Clause": ["SPDX-License-Identifier: BSD-2-Clause"],
+    "BSD-3-Clause": ["SPDX-License-Identifier: BSD-3-Clause"],
 }

@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 import re
 import zlib
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -227,3 +228,20 @@ def test_licences(spark):
             (3, "text\nreleased under the MIT licence")]
     got = {r["doc_id"]: (r["text_licence"], r["notices"]) for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: ("MIT", []), 2: (None, []), 3: (None, ["MIT"])}
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"])
+def test_long_licences(spark, name):
+    text = (files("starflow.llm") / "licence_files" / f"{name}.txt").read_text("utf-8")
+    wrapped = "\n\n".join(p if "Copyright (C)" in p else " ".join(p.split()) for p in text.split("\n\n"))
+    rows = [(1, "(c) Some One\n" + wrapped.upper()), (2, text.partition("END OF TERMS AND CONDITIONS")[0]), (3, text[:2000])]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text_licence"] for r in found} == {1: name, 2: name, 3: None}
+
+
+def test_given_licences(spark):
+    known = spark.createDataFrame([("Own-1.0", "You may read this."), ("Own-2.0", "you may read this"), ("None", "")],
+                                  "text_licence string, text string")
+    docs = spark.createDataFrame([(1, "YOU MAY READ THIS!"), (2, ""), (3, "Own licence applies.")], "doc_id long, text string")
+    found = licences.scan_licences(docs, known=known, notices={"Own-1.0": ["Own licence applies"]}).collect()
+    assert {r["doc_id"]: (r["text_licence"], r["notices"]) for r in found} == {1: ("Own-1.0", []), 2: (None, []), 3: (None, ["Own-1.0"])}
