@@ -20,8 +20,9 @@ the small table of distinct (city, condition) pairs, which is broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,17 @@ from starflow.operators.lookups import (
     lookup_location_key,
 )
 from starflow.operators.reshape import stack_times
-from starflow.schemas import POLLUTION_MEASURES, STAR_TABLES, WEATHER_MEASURES, ddl_columns
+from starflow.schemas import (
+    CITY_CONDITIONS,
+    POLLUTION_MEASURES,
+    STAR_TABLES,
+    WEATHER_MEASURES,
+    ddl_columns,
+    ddl_schema,
+    measures_of,
+    widened,
+)
+from starflow.session import all_side_by_side
 from starflow.sources.store import StarStore
 
 POLL_ORDER = ("fetched_at", "poll_id")
@@ -145,14 +156,14 @@ class Dimensions:
     weather_rows: int | None = None
 
 
-def weather_fact_natural(weather: DataFrame) -> DataFrame:
+def weather_fact_natural(weather: DataFrame, measures: Sequence[str] = WEATHER_MEASURES) -> DataFrame:
     """Distinct weather readings by natural values, times floored to the hour."""
     return weather.select(
         "weather_id", "city",
         floor_hour("dt").alias("date_time"),
         floor_hour("sys_sunrise").alias("sunrise_time"),
         floor_hour("sys_sunset").alias("sunset_time"),
-        *WEATHER_MEASURES,
+        *measures,
     ).distinct()
 
 
@@ -166,11 +177,12 @@ def resolve_weather_facts(natural: DataFrame, dims: Dimensions) -> DataFrame:
     return out
 
 
-def pollution_readings(pollution: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def pollution_readings(pollution: DataFrame, extra: Sequence[str] = (),
+                       measures: Sequence[str] = POLLUTION_MEASURES) -> DataFrame:
     """Distinct hourly readings: (city, hour of pollution_dt, aqi, components);
     readings without a time are left out."""
     return pollution.filter(F.col("pollution_dt").isNotNull()).select(
-        "city", *extra, floor_hour("pollution_dt").alias("date_time"), *POLLUTION_MEASURES
+        "city", *extra, floor_hour("pollution_dt").alias("date_time"), *measures
     ).distinct()
 
 
@@ -186,15 +198,20 @@ def resolve_conditions(weather: DataFrame, dims: Dimensions) -> DataFrame:
     return lookup_location_key(out, dims.location_dim, rows=dims.location_rows).distinct()
 
 
-def city_paired_candidates(new_readings: DataFrame, new_conditions: DataFrame,
-                           stored_pollutants: DataFrame, stored_weather: DataFrame,
-                           first_build: bool = False, bound: int | None = None) -> DataFrame:
+def new_city_conditions(weather: DataFrame, dims: Dimensions, known: DataFrame | None) -> DataFrame:
+    """The (location_sk, weather_sk) pairs that a batch is the first to show."""
+    shown = resolve_conditions(weather, dims)
+    return shown if known is None else anti_join_null_safe(shown, known, ["location_sk", "weather_sk"])
+
+
+def city_paired_candidates(new_readings: DataFrame, known_conditions: DataFrame | None, added: DataFrame,
+                           stored_pollutants: DataFrame, bound: int | None = None) -> DataFrame:
     """Pollutant rows that city pairing implies after a batch.
 
-    New readings pair with every condition of their city, stored or new; and
-    stored readings of a city pair with the conditions new to it.  A
-    condition table holds at most one row per (city, code), so its size is
-    bounded by cities x codes (``bound``); below the broadcast limit it is
+    New readings pair with every condition of their city, known or ``added`` by
+    the batch; and stored readings of a city pair with the conditions added to
+    it.  A condition table holds at most one row per (city, code), so its size
+    is bounded by cities x codes (``bound``); below the broadcast limit it is
     broadcast and the readings never shuffle by city, however many of them a
     single city holds."""
     from starflow.operators.keys import BROADCAST_ROW_LIMIT
@@ -202,28 +219,21 @@ def city_paired_candidates(new_readings: DataFrame, new_conditions: DataFrame,
     def small(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if bound is not None and bound <= BROADCAST_ROW_LIMIT else df
 
-    if first_build:
-        return new_readings.join(small(new_conditions), "location_sk", "inner")
-    old_conditions = stored_weather.select("location_sk", "weather_sk").distinct()
-    all_conditions = old_conditions.unionByName(new_conditions).distinct()
-    added = anti_join_null_safe(new_conditions, old_conditions, ["location_sk", "weather_sk"])
-    fresh = new_readings.join(small(all_conditions), "location_sk", "inner")
-    old_readings = stored_pollutants.select("location_sk", "date_sk", *POLLUTION_MEASURES).join(
-        small(added.select("location_sk").distinct()), "location_sk", "left_semi")
-    replayed = old_readings.join(small(added), "location_sk", "inner")
+    if known_conditions is None:
+        return new_readings.join(small(added), "location_sk", "inner")
+    fresh = new_readings.join(small(known_conditions.unionByName(added)), "location_sk", "inner")
+    readings = [c for c in stored_pollutants.columns if c not in ("pollutants_sk", "weather_sk")]
+    replayed = stored_pollutants.select(*readings).join(small(added), "location_sk", "inner")
     return fresh.unionByName(replayed)
 
 
-def _only_new(candidates: DataFrame, stored: DataFrame, cols: Sequence[str],
-              first_build: bool = False) -> DataFrame:
+def _only_new(candidates: DataFrame, stored: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Candidates not already stored.  The stored side is first cut down to the
     (location, hour) cells the batch touches (a semi join the optimizer may
     turn into a runtime filter), so a large history is scanned but not
     shuffled whole."""
-    if first_build:
-        return candidates
     cells = candidates.select("location_sk", "date_sk").distinct()
-    lo, hi = cells.agg(F.min("date_sk"), F.max("date_sk")).first()
+    lo, hi = candidates.agg(F.min("date_sk"), F.max("date_sk")).first()
     if lo is None:
         lo, hi = -1, -1
     # fact files are written sorted by date_sk, so this range reaches the
@@ -235,24 +245,31 @@ def _only_new(candidates: DataFrame, stored: DataFrame, cols: Sequence[str],
     return anti_join_null_safe(candidates, relevant, cols)
 
 
-def _number_facts(rows: DataFrame, sk: str, table: str, start: int) -> DataFrame:
-    """Dense fact keys from ``start``; the order is left open (hash buckets)."""
-    cols = [c for c in ddl_columns(STAR_TABLES[table]) if c != sk]
-    keyed = number_rows(rows.select(*cols), sk, cols, start=start)
-    return keyed.select(*ddl_columns(STAR_TABLES[table]))
+def _new_facts(candidates: DataFrame, stored: DataFrame, sk: str, mode: str, first_build: bool,
+               start: int | None, held: list[DataFrame] | None) -> DataFrame:
+    """The candidates to append, in the stored table's columns, with dense keys
+    from ``start`` in an order left open.  ``held`` takes what is persisted
+    here, for the caller to release after the write."""
+    cols = [c for c in stored.columns if c != sk]
+    rows = candidates.select(*cols).distinct()
+    if mode == "new_only" and not first_build:
+        if held is not None:
+            rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(rows)
+        rows = _only_new(rows, stored, cols)
+    elif mode not in ("new_only", "replay"):
+        raise ValueError(f"unknown mode {mode!r}")
+    start = _next_key(stored, sk) if start is None else start
+    return number_rows(rows, sk, cols, start=start).select(*stored.columns)
 
 
 def new_weather_facts(weather: DataFrame, dims: Dimensions, stored: DataFrame,
                       mode: str = "new_only", first_build: bool = False,
-                      start: int | None = None) -> DataFrame:
-    cols = [c for c in ddl_columns(STAR_TABLES["weather_fact"]) if c != "weather_fact_sk"]
-    rows = resolve_weather_facts(weather_fact_natural(weather), dims).select(*cols).distinct()
-    if mode == "new_only":
-        rows = _only_new(rows, stored, cols, first_build)
-    elif mode != "replay":
-        raise ValueError(f"unknown mode {mode!r}")
-    start = _next_key(stored, "weather_fact_sk") if start is None else start
-    return _number_facts(rows, "weather_fact_sk", "weather_fact", start)
+                      start: int | None = None, held: list[DataFrame] | None = None) -> DataFrame:
+    """Weather facts of a batch that ``stored`` lacks, with its measures."""
+    measures = [c for c in stored.columns if not c.endswith("_sk")]
+    rows = resolve_weather_facts(weather_fact_natural(weather, measures), dims)
+    return _new_facts(rows, stored, "weather_fact_sk", mode, first_build, start, held)
 
 
 def asof_pairs(weather: DataFrame, pollution: DataFrame,
@@ -267,30 +284,27 @@ def asof_pairs(weather: DataFrame, pollution: DataFrame,
 
 
 def new_pollutant_facts(weather: DataFrame, pollution: DataFrame, dims: Dimensions,
-                        stored: DataFrame, stored_weather: DataFrame, pairing: str = "city",
-                        mode: str = "new_only", pair_keys: Sequence[str] = ("poll_id",),
-                        first_build: bool = False, start: int | None = None) -> DataFrame:
-    cols = [c for c in ddl_columns(STAR_TABLES["pollutants_fact"]) if c != "pollutants_sk"]
+                        stored: DataFrame, known_conditions: DataFrame | None, added: DataFrame | None,
+                        pairing: str = "city", mode: str = "new_only", pair_keys: Sequence[str] = ("poll_id",),
+                        first_build: bool = False, start: int | None = None,
+                        held: list[DataFrame] | None = None) -> DataFrame:
+    """Pollutant facts of a batch that ``stored`` lacks, with its measures.
+    City pairing needs the conditions known for each city before the batch
+    (None before the first) and those that it adds."""
+    measures = [c for c in stored.columns if not c.endswith("_sk")]
     if pairing == "city":
-        readings = resolve_readings(pollution_readings(pollution), dims).distinct()
-        conditions = resolve_conditions(weather, dims)
+        readings = resolve_readings(pollution_readings(pollution, measures=measures), dims).distinct()
         bound = None
         if dims.location_rows is not None and dims.weather_rows is not None:
             bound = dims.location_rows * dims.weather_rows
-        rows = city_paired_candidates(readings, conditions, stored, stored_weather, first_build, bound)
+        rows = city_paired_candidates(readings, known_conditions, added, stored, bound)
     elif pairing == "asof":
-        paired = pollution_readings(asof_pairs(weather, pollution, pair_keys), ["weather_id"])
+        paired = pollution_readings(asof_pairs(weather, pollution, pair_keys), ["weather_id"], measures)
         rows = lookup_condition_key(resolve_readings(paired, dims), dims.weather_dim,
                                     rows=dims.weather_rows)
     else:
         raise ValueError(f"unknown pairing {pairing!r}")
-    rows = rows.select(*cols).distinct()
-    if mode == "new_only":
-        rows = _only_new(rows, stored, cols, first_build)
-    elif mode != "replay":
-        raise ValueError(f"unknown mode {mode!r}")
-    start = _next_key(stored, "pollutants_sk") if start is None else start
-    return _number_facts(rows, "pollutants_sk", "pollutants_fact", start)
+    return _new_facts(rows, stored, "pollutants_sk", mode, first_build, start, held)
 
 
 def join_feeds_by_city(weather: DataFrame, pollution: DataFrame) -> DataFrame:
@@ -324,7 +338,9 @@ def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
 
     Dimensions are written first and read back (small, and the facts resolve
     against them), then the facts; the batch is committed only after all five
-    tables are written, so readers never see part of a batch.  The commit
+    tables are written, so readers never see part of a batch.  Tables that don't
+    need each other are written side by side.  Measures flow in by name: one that
+    the facts don't have yet becomes a column, null in earlier rows.  The commit
     records every table's row count and next free key, so a batch needs no
     scan of the stored tables to number its rows.  A batch whose ``epoch`` of
     the same ``stream`` is already committed is skipped.  Returns the batch id, or None
@@ -337,16 +353,21 @@ def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
     if persist_inputs:
         weather = weather.persist(StorageLevel.MEMORY_AND_DISK)
         pollution = pollution.persist(StorageLevel.MEMORY_AND_DISK)
-    cached = (weather, pollution) if persist_inputs else ()
+    held = [weather, pollution] if persist_inputs else []
     if not both_feeds_checked:
         weather, pollution = restrict_to_both_feeds(weather, pollution)
+    layout = {t: state["layout"].get(t, ddl) for t, ddl in STAR_TABLES.items()}
+    layout["weather_fact"] = widened(layout["weather_fact"], weather.columns, "main_")
+    layout["pollutants_fact"] = widened(layout["pollutants_fact"], pollution.columns, "pollution_components_")
+    layout["city_conditions"] = CITY_CONDITIONS
+    weather = _with_measures(weather, layout["weather_fact"])
+    pollution = _with_measures(pollution, layout["pollutants_fact"])
     try:
-        last = state["batch"]
-        batch = 0 if last is None else last + 1
-        first = last is None
+        first = state["batch"] is None
+        batch = 0 if first else state["batch"] + 1
         rows = {t: state["rows"].get(t, 0) for t in STAR_TABLES}
         keys = {t: state["next_keys"].get(t, 0) for t in STAR_TABLES}
-        stored = {t: store.read(t, last) for t in STAR_TABLES}
+        stored = {t: store.read(t, {**state, "layout": layout}) for t in STAR_TABLES}
 
         def write(table: str, df: DataFrame) -> DataFrame:
             path = f"{store.path(table)}/batch={batch}"
@@ -354,34 +375,56 @@ def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
                 df = df.sortWithinPartitions("date_sk")
             df.write.mode("overwrite").parquet(path)
             fresh = store.spark.read.schema(df.schema).parquet(path)
-            added = fresh.count()
-            rows[table] += added
-            keys[table] += added
-            return stored[table].unionByName(fresh)
-
-        date_dim = write("date_dim", new_date_rows(stored["date_dim"], weather, pollution, order,
-                                                   keys["date_dim"]))
-        location_dim = write("location_dim", new_location_rows(stored["location_dim"], weather, order,
-                                                               keys["location_dim"]))
-        weather_dim = write("weather_dim", new_condition_rows(stored["weather_dim"], weather, order,
-                                                              keys["weather_dim"]))
-        dims = Dimensions(date_dim, location_dim, weather_dim,
-                          rows["date_dim"], rows["location_dim"], rows["weather_dim"])
-        write("weather_fact", new_weather_facts(weather, dims, stored["weather_fact"], mode, first,
-                                                keys["weather_fact"]))
-        write("pollutants_fact", new_pollutant_facts(
-            weather, pollution, dims, stored["pollutants_fact"], stored["weather_fact"],
-            pairing, mode, pair_keys, first, keys["pollutants_fact"]))
-        store.log.commit(batch, epoch, rows, keys, stream)
+            if table in rows:
+                added = fresh.count()
+                rows[table] += added
+                keys[table] += added
+            return fresh
+
+        new = {"date_dim": new_date_rows(stored["date_dim"], weather, pollution, order, keys["date_dim"]),
+               "location_dim": new_location_rows(stored["location_dim"], weather, order, keys["location_dim"]),
+               "weather_dim": new_condition_rows(stored["weather_dim"], weather, order, keys["weather_dim"])}
+        fresh = all_side_by_side(store.spark, {t: partial(write, t, df) for t, df in new.items()})
+        dims = Dimensions(*[stored[t].unionByName(fresh[t]) for t in new], *[rows[t] for t in new])
+
+        def weather_facts() -> None:
+            write("weather_fact", new_weather_facts(weather, dims, stored["weather_fact"], mode, first,
+                                                    keys["weather_fact"], held))
+
+        def pollutant_facts() -> None:
+            known = None if first else known_city_conditions(store, state)
+            added = write("city_conditions", new_city_conditions(weather, dims, known))
+            write("pollutants_fact", new_pollutant_facts(
+                weather, pollution, dims, stored["pollutants_fact"], known, added,
+                pairing, mode, pair_keys, first, keys["pollutants_fact"], held))
+
+        all_side_by_side(store.spark, {"weather_fact": weather_facts, "pollutants_fact": pollutant_facts})
+        store.log.commit(batch, epoch, rows, keys, stream, state["base"], layout)
         return batch
     finally:
-        for df in cached:
+        for df in held:
             df.unpersist()
 
 
+def _with_measures(observations: DataFrame, ddl: str) -> DataFrame:
+    """Add the measures of a fact table that the observations lack, as nulls."""
+    kinds = {f.name: f.dataType for f in ddl_schema(ddl).fields}
+    return observations.withColumns({c: F.lit(None).cast(kinds[c]) for c in measures_of(ddl)
+                                     if c not in observations.columns})
+
+
+def known_city_conditions(store: StarStore, state: Mapping) -> DataFrame:
+    """The conditions each city has shown so far, from the small table kept for
+    them or, for a star stored before there was one, from its weather facts."""
+    if "city_conditions" in state["layout"]:
+        return store.read("city_conditions", state)
+    return store.read("weather_fact", state).select("location_sk", "weather_sk").distinct()
+
+
 def table_counts(store: StarStore) -> DataFrame:
     """One row per star table: table_name and its committed row count."""
-    parts = [store.read(t).select(F.lit(t).alias("table_name"),
+    state = store.log.state()
+    parts = [store.read(t, state).select(F.lit(t).alias("table_name"),
                                   F.count(F.lit(1)).cast("bigint").alias("rows")) for t in STAR_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -428,8 +471,6 @@ def build_weather_fact(weather: DataFrame, dims: Dimensions) -> DataFrame:
 
 def build_pollutants_fact(weather: DataFrame, pollution: DataFrame, dims: Dimensions,
                           pairing: str = "city") -> DataFrame:
-    spark = weather.sparkSession
-    return new_pollutant_facts(weather, pollution, dims,
-                               spark.createDataFrame([], STAR_TABLES["pollutants_fact"]),
-                               spark.createDataFrame([], STAR_TABLES["weather_fact"]),
+    empty = weather.sparkSession.createDataFrame([], STAR_TABLES["pollutants_fact"])
+    return new_pollutant_facts(weather, pollution, dims, empty, None, new_city_conditions(weather, dims, None),
                                pairing, "new_only", first_build=True)

@@ -146,6 +146,9 @@ STAR_TABLES = {
     "weather_fact": WEATHER_FACT,
 }
 
+# Kept beside the facts: the conditions that each city has shown.
+CITY_CONDITIONS = "location_sk bigint, weather_sk bigint"
+
 SURROGATE_KEYS = {
     "date_dim": "date_sk",
     "location_dim": "location_sk",
@@ -159,7 +162,19 @@ NATURAL_KEYS = {"date_dim": "date_time", "location_dim": "city", "weather_dim":
 
 def ddl_columns(ddl: str) -> list[str]:
     """Column names of a DDL string, in order."""
-    return [part.strip().split(" ")[0] for part in ddl.split(",")]
+    return T.StructType.fromDDL(ddl).fieldNames()
+
+
+def measures_of(ddl: str) -> list[str]:
+    """The measures of a fact table: its columns that aren't keys."""
+    return [c for c in ddl_columns(ddl) if not c.endswith("_sk")]
+
+
+def widened(ddl: str, found: list[str], prefix: str) -> str:
+    """``ddl`` with those of the columns ``found`` that are named ``prefix...``
+    and are new to it; new measures are numbers."""
+    new = [c for c in found if c.startswith(prefix) and c not in ddl_columns(ddl)]
+    return ", ".join([ddl, *[f"`{c}` double" for c in new]])
 
 
 def ddl_schema(ddl: str) -> T.StructType:

@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -66,5 +70,28 @@ def checkpointed(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
+def run_side_by_side(spark: SparkSession, tasks: Mapping[str, Callable[[], Any]]) \
+        -> tuple[dict[str, Any], dict[str, Exception]]:
+    """Run Spark jobs that don't need each other at the same time.  Each ends by
+    itself: returns the results and the errors by name."""
+    results, errors = {}, {}
+    with ThreadPoolExecutor(max(1, len(tasks))) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
+        for name, future in running.items():
+            try:
+                results[name] = future.result()
+            except Exception as err:
+                errors[name] = err
+    return results, errors
+
+
+def all_side_by_side(spark: SparkSession, tasks: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+    """As :func:`run_side_by_side`, but the first error is raised at the end."""
+    results, errors = run_side_by_side(spark, tasks)
+    for err in errors.values():
+        raise err
+    return results
+
+
 def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -36,6 +36,10 @@ _LOG_SCHEMA = T.StructType(
         # per table: row count after the batch, and the next free surrogate key
         T.StructField("rows", T.MapType(T.StringType(), T.LongType())),
         T.StructField("next_keys", T.MapType(T.StringType(), T.LongType())),
+        # the first batch to be read: earlier ones are merged into it
+        T.StructField("base", T.LongType()),
+        # columns and types of the tables, which grow with the measures reported
+        T.StructField("layout", T.MapType(T.StringType(), T.StringType())),
     ]
 )
 
@@ -71,21 +75,22 @@ class CommitLog:
         same = (F.col("epoch") == F.lit(epoch)) & F.col("stream").eqNullSafe(F.lit(stream))
         seen = F.max(F.when(same, 1).otherwise(0)) if epoch is not None else F.lit(0)
         row = self.read().agg(
-            F.max_by(F.struct("batch", "rows", "next_keys"), F.col("batch")).alias("last"),
+            F.max_by(F.struct("batch", "rows", "next_keys", "base", "layout"), F.col("batch")).alias("last"),
             seen.alias("seen")).first()
-        last = row["last"]
+        last = {} if row["last"] is None else row["last"].asDict()
         return {
-            "batch": None if last is None else last["batch"],
-            "rows": {} if last is None or last["rows"] is None else dict(last["rows"]),
-            "next_keys": {} if last is None or last["next_keys"] is None else dict(last["next_keys"]),
+            "batch": last.get("batch"),
+            "base": last.get("base") or 0,
+            **{part: dict(last.get(part) or {}) for part in ("rows", "next_keys", "layout")},
             "epoch_seen": bool(row["seen"]),
         }
 
     def commit(self, batch: int, epoch: int | None = None, rows: Mapping[str, int] | None = None,
-               next_keys: Mapping[str, int] | None = None, stream: str | None = None) -> None:
+               next_keys: Mapping[str, int] | None = None, stream: str | None = None, base: int = 0,
+               layout: Mapping[str, str] | None = None) -> None:
         now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame(
-            [(batch, epoch, stream, now, dict(rows or {}), dict(next_keys or {}))], _LOG_SCHEMA)
+            [(batch, epoch, stream, now, dict(rows or {}), dict(next_keys or {}), base, dict(layout or {}))], _LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self.path)
 
 
@@ -110,26 +115,14 @@ class StarStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def last_batch(self) -> int | None:
-        return self.log.last()
-
-    def read(self, table: str, last: int | None = -1) -> DataFrame:
-        """Committed rows of a table (empty before the first commit).  Pass
-        ``last`` when the last committed batch is already known."""
-        if last == -1:
-            last = self.last_batch()
-        if last is None:
-            return self.spark.createDataFrame([], T.StructType.fromDDL(self.tables[table]))
-        return _read_ids(self.spark, self.path(table), self.tables[table], F.col("batch") <= last)
-
-    def write_batch(self, batch: int, frames: Mapping[str, DataFrame], epoch: int | None = None) -> None:
-        """Write every table's new rows for ``batch``, then commit the batch.
-        A failed attempt leaves an uncommitted folder that the retry replaces."""
-        for table, df in frames.items():
-            cols = T.StructType.fromDDL(self.tables[table]).fieldNames()
-            target = f"{self.path(table)}/batch={batch}"
-            df.select(*cols).write.mode("overwrite").parquet(target)
-        self.log.commit(batch, epoch)
+    def read(self, table: str, state: Mapping | None = None) -> DataFrame:
+        """Committed rows of a table (empty before the first commit).  Pass the
+        log's ``state`` to read several tables as they were at one moment."""
+        state = state or self.log.state()
+        ddl = state["layout"].get(table, self.tables.get(table))
+        if state["batch"] is None:
+            return self.spark.createDataFrame([], T.StructType.fromDDL(ddl))
+        return _read_ids(self.spark, self.path(table), ddl, F.col("batch").between(state["base"], state["batch"]))
 
 
 def publish(df: DataFrame, target: str) -> int:
