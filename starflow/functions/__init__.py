@@ -1,6 +1,6 @@
 """Column functions: built-in Spark expressions for times, payloads and requests."""
 
-from starflow.functions.payload import is_json_object, parse_payload, serialize_envelope
+from starflow.functions.payload import is_json_object, is_json_value, parse_payload, serialize_envelope
 from starflow.functions.text import fold_city_name
 from starflow.functions.time import (
     calendar_parts,
@@ -25,6 +25,7 @@ __all__ = [
     "hour_of",
     "ingest_timestamp",
     "is_json_object",
+    "is_json_value",
     "is_weekend",
     "parse_payload",
     "parse_timestamp",

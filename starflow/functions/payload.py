@@ -9,10 +9,17 @@ from pyspark.sql import types as T
 from starflow.functions.time import ColumnOrName, _col
 
 
+def is_json_value(c: ColumnOrName) -> Column:
+    """True when the text is one JSON value and nothing else.  The parsers stop
+    after the first value; in a list with one more value, text behind it shows."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), _col(c), F.lit(",0]"))) == 2, F.lit(False))
+
+
 def is_json_object(c: ColumnOrName) -> Column:
-    """True when the text parses as one JSON object; false for null, empty,
-    truncated or non-object text (arrays, scalars, HTML)."""
-    return F.json_object_keys(_col(c)).isNotNull()
+    """True when the text is one JSON object; false for null, empty or
+    truncated text, arrays, scalars, HTML, and an object with text after it."""
+    text = F.trim(F.translate(_col(c), "\r\n\t", "   "))
+    return F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False)) & is_json_value(c)
 
 
 def parse_payload(c: ColumnOrName, schema: T.DataType) -> Column:

@@ -234,13 +234,16 @@ def _observations(polls: DataFrame) -> tuple[DataFrame, DataFrame]:
     return observation_pair(parsed_polls(polls, dedup=False))
 
 
-def grow_from_polls(store: StarStore, polls: DataFrame, **kw) -> int | None:
-    """Fold a batch of raw polls into the star; the batch is parsed once."""
+def grow_from_polls(store: StarStore, polls: DataFrame, new_measures: bool = False, **kw) -> int | None:
+    """Fold a batch of raw polls into the star; the batch is parsed once.  With
+    ``new_measures``, fields that the services begin to report are taken too."""
     from pyspark import StorageLevel
 
     from starflow.plans.observations import observation_pair
+    from starflow.sources.polls import reported_payloads
 
-    parsed = parsed_polls(polls, dedup=False).persist(StorageLevel.MEMORY_AND_DISK)
+    schemas = reported_payloads(polls) if new_measures else ()
+    parsed = parsed_polls(polls, *schemas, dedup=False).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         w, p = observation_pair(parsed)
         return star.grow_star(store, w, p, both_feeds_checked=True, persist_inputs=False, **kw)
@@ -310,26 +313,3 @@ def hourly_run(polls: DataFrame, root: str) -> DataFrame:
 def hourly_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled refresh end to end over the poll log as it stands."""
     return hourly_run(read_polls(spark, polls_path(data_dir)), new_run_dir(spark, "hourly"))
-
-
-
-
-# ------------------------------------------------------------ acquisition
-
-
-def fetch_and_archive(places: DataFrame, replies: DataFrame, base: str, transport,
-                      history_path: str, quarantine_path: str, partitions: int = 1,
-                      pause_s: float = 0.2) -> DataFrame:
-    """Geocode the location list from recorded replies, poll both services
-    for every resolved place through ``transport``, and store the polls
-    where both answer 200 with JSON bodies in the raw history (the rest go
-    to the quarantine).  Returns the newly stored polls."""
-    from starflow.sources.geocode import fetch_polls, geocode_locations
-
-    geocoded = geocode_locations(places, replies)
-    fetched = fetch_polls(geocoded, base, transport, partitions, pause_s)
-    polls = checkpointed(fetched.select(
-        F.xxhash64("city", "fetched_at").alias("poll_id"), "city", "fetched_at",
-        F.col("fetched_at").alias("received_at"), "weather_status", "weather_body",
-        "pollution_status", "pollution_body"))
-    return ingest_poll_log(polls, history_path, quarantine_path)

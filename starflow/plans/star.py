@@ -393,7 +393,11 @@ def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
 
         def pollutant_facts() -> None:
             known = None if first else known_city_conditions(store, state)
-            added = write("city_conditions", new_city_conditions(weather, dims, known))
+            added = new_city_conditions(weather, dims, known)
+            if known is None or "city_conditions" in state["layout"]:
+                added = write("city_conditions", added)
+            else:  # the table begins here, with all that is known
+                added = anti_join_null_safe(write("city_conditions", added.unionByName(known)), known, known.columns)
             write("pollutants_fact", new_pollutant_facts(
                 weather, pollution, dims, stored["pollutants_fact"], known, added,
                 pairing, mode, pair_keys, first, keys["pollutants_fact"], held))

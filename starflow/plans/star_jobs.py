@@ -114,8 +114,9 @@ def build_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_natural_weather_facts(store: StarStore) -> DataFrame:
     """Stored weather facts resolved back to natural values."""
-    wf, dd = store.read("weather_fact"), store.read("date_dim")
-    loc, cond = store.read("location_dim"), store.read("weather_dim")
+    state = store.log.state()
+    wf, dd = store.read("weather_fact", state), store.read("date_dim", state)
+    loc, cond = store.read("location_dim", state), store.read("weather_dim", state)
     hours = dd.select("date_sk", "date_time")
     out = (wf.join(broadcast_if_small(loc.select("location_sk", "city")), "location_sk", "left")
            .join(broadcast_if_small(cond.select("weather_sk", "weather_id")), "weather_sk", "left"))
@@ -123,14 +124,16 @@ def star_natural_weather_facts(store: StarStore) -> DataFrame:
                       ("sunset_date_sk", "sunset_time")]:
         out = out.join(broadcast_if_small(hours.toDF(key, name)), key, "left")
     return out.select("city", "date_time", "sunrise_time", "sunset_time", "weather_id",
-                      *star.WEATHER_MEASURES).distinct()
+                      *[c for c in wf.columns if not c.endswith("_sk")]).distinct()
 
 
 def star_natural_pollutant_facts(store: StarStore) -> DataFrame:
     """Stored pollutant facts resolved back to natural values."""
-    pf, dd = store.read("pollutants_fact"), store.read("date_dim")
-    loc, cond = store.read("location_dim"), store.read("weather_dim")
+    state = store.log.state()
+    pf, dd = store.read("pollutants_fact", state), store.read("date_dim", state)
+    loc, cond = store.read("location_dim", state), store.read("weather_dim", state)
     out = (pf.join(broadcast_if_small(loc.select("location_sk", "city")), "location_sk", "left")
            .join(broadcast_if_small(cond.select("weather_sk", "weather_id")), "weather_sk", "left")
            .join(broadcast_if_small(dd.select("date_sk", "date_time")), "date_sk", "left"))
-    return out.select("city", "date_time", "weather_id", *star.POLLUTION_MEASURES).distinct()
+    return out.select("city", "date_time", "weather_id",
+                      *[c for c in pf.columns if not c.endswith("_sk")]).distinct()

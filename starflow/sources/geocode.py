@@ -1,18 +1,11 @@
-"""Geocoding and polling the weather and air-pollution services.
+"""Geocoding the location list, from recorded replies or live.
 
-Resolution from recorded geocoder replies is pure table work.  Live
-requests go through a *transport*: a picklable callable ``transport(url) ->
-(status, body)`` that adds credentials itself, so no key enters a column.
-Requests run inside ``mapInPandas`` tasks, one partition at a time, with a
-per-partition pause; the request rate is partitions x per-partition rate.
-Responses must be stored (see :func:`starflow.plans.pipeline_jobs.ingest_poll_log`)
-before use, since recomputing a partition would repeat its requests.
-"""
+Resolution from recorded geocoder replies is pure table work.  Live requests
+go through a transport (see :mod:`starflow.sources.polling`)."""
 
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starflow.functions.urls import request_url
+from starflow.sources.polling import Transport, ask
 
 MATCHES = T.ArrayType(T.StructType([
     T.StructField("name", T.StringType()),
@@ -29,9 +23,6 @@ MATCHES = T.ArrayType(T.StructType([
     T.StructField("state", T.StringType()),
 ]))
 
-Transport = Callable[[str], tuple[int | None, str | None]]
-
-
 def latest_reply(replies: DataFrame) -> DataFrame:
     """The latest reply per place by (requested_at, reply_id)."""
     g = replies.groupBy("place_id").agg(
@@ -91,7 +82,7 @@ def geocode_vs_payload_coords(geocoded: DataFrame, location_dim: DataFrame) -> D
                     "coord_lat", "coord_lon", diff.alias("max_abs_diff"))
 
 
-# ------------------------------------------------------------ live polling
+# ---------------------------------------------------------- live geocoding
 
 GEOCODE_OUTPUT = T.StructType([
     T.StructField("city", T.StringType()),
@@ -105,7 +96,7 @@ def _geocoder(transport: Transport, pause_s: float):
         for batch in batches:
             rows = []
             for rec in batch.itertuples(index=False):
-                status, body = _safe(transport, rec.geocode_url)
+                status, body = ask(transport, rec.geocode_url, pause_s=pause_s)
                 rows.append((rec.city, status, body))
                 if pause_s:
                     time.sleep(pause_s)
@@ -124,57 +115,3 @@ def geocode_with_transport(locations: DataFrame, base: str, transport: Transport
     first = F.get(parsed, 0)
     return replies.select("city", "status", n.cast("int").alias("matches"),
                           first.getField("lat").alias("lat"), first.getField("lon").alias("lon"))
-
-
-POLL_OUTPUT = T.StructType([
-    T.StructField("city", T.StringType()),
-    T.StructField("fetched_at", T.TimestampNTZType()),
-    T.StructField("weather_status", T.IntegerType()),
-    T.StructField("weather_body", T.StringType()),
-    T.StructField("pollution_status", T.IntegerType()),
-    T.StructField("pollution_body", T.StringType()),
-])
-
-
-def _poller(transport: Transport, pause_s: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for rec in batch.itertuples(index=False):
-                now = pd.Timestamp.now(tz="UTC").tz_localize(None)
-                ws, wb = _safe(transport, rec.weather_url)
-                ps, pb = _safe(transport, rec.pollution_url)
-                rows.append((rec.city, now, ws, wb, ps, pb))
-                if pause_s:
-                    time.sleep(pause_s)
-            yield pd.DataFrame(rows, columns=POLL_OUTPUT.fieldNames())
-    return run
-
-
-def _safe(transport: Transport, url: str) -> tuple[int | None, str | None]:
-    try:
-        return transport(url)
-    except Exception:
-        return None, None
-
-
-def fetch_polls(geocoded: DataFrame, base: str, transport: Transport, partitions: int = 1,
-                pause_s: float = 0.2) -> DataFrame:
-    """Poll both services for every resolved place in one pass.  A failed
-    request yields a null status for that feed only; unresolved places are not
-    polled."""
-    urls = request_urls(geocoded, base).join(geocoded.select("place_id", F.col("name").alias("city")),
-                                             "place_id").filter(F.col("weather_url").isNotNull())
-    return urls.repartition(partitions).mapInPandas(_poller(transport, pause_s), POLL_OUTPUT)
-
-
-def fetch_weather(geocoded: DataFrame, base: str, transport: Transport, **kw) -> DataFrame:
-    """Current weather per resolved place: (city, fetched_at, status, body)."""
-    return fetch_polls(geocoded, base, transport, **kw).select(
-        "city", "fetched_at", F.col("weather_status").alias("status"), F.col("weather_body").alias("body"))
-
-
-def fetch_pollution(geocoded: DataFrame, base: str, transport: Transport, **kw) -> DataFrame:
-    """Current air pollution per resolved place: (city, fetched_at, status, body)."""
-    return fetch_polls(geocoded, base, transport, **kw).select(
-        "city", "fetched_at", F.col("pollution_status").alias("status"), F.col("pollution_body").alias("body"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starflow.functions import is_json_object, parse_payload
 from starflow.schemas import POLL_SCHEMA, POLLUTION_PAYLOAD, WEATHER_PAYLOAD
@@ -100,6 +101,23 @@ def parsed_polls(polls: DataFrame, weather_schema=WEATHER_PAYLOAD,
     return distinct_polls(parsed) if dedup else parsed
 
 
-def first_element(array: Column) -> Column:
-    """Element 0 of an array, null when the array is empty or null (never throws)."""
-    return F.get(array, 0)
+def reported_payloads(polls: DataFrame) -> tuple[T.StructType, T.StructType]:
+    """The payload schemas with every measure that complete polls report: the
+    fields under a weather body's ``main`` and the pollution components.  Only
+    their names, which are few, reach the driver."""
+    ok = poll_outcome(polls).where("reason IS NULL")
+    names = F.inline(F.array(
+        F.struct(F.lit("main").alias("part"), F.json_object_keys(F.get_json_object("weather_body", "$.main")).alias("names")),
+        F.struct(F.lit("components").alias("part"),
+                 F.json_object_keys(F.get_json_object("pollution_body", "$.list[0].components")).alias("names"))))
+    found = sorted(tuple(r) for r in ok.select(names).select("part", F.explode("names")).distinct().collect())
+
+    def with_measures(schema: T.StructType, part: str) -> T.StructType:
+        known = schema[part].dataType
+        new = [T.StructField(name, T.DoubleType()) for where, name in found if where == part and name not in known.names]
+        return T.StructType([T.StructField(f.name, T.StructType(known.fields + new)) if f.name == part else f
+                             for f in schema.fields])
+
+    reading = with_measures(POLLUTION_PAYLOAD["list"].dataType.elementType, "components")
+    return with_measures(WEATHER_PAYLOAD, "main"), T.StructType(
+        [POLLUTION_PAYLOAD["coord"], T.StructField("list", T.ArrayType(reading))])

@@ -124,9 +124,14 @@ class StarStore:
             return self.spark.createDataFrame([], T.StructType.fromDDL(ddl))
         return _read_ids(self.spark, self.path(table), ddl, F.col("batch").between(state["base"], state["batch"]))
 
+    def data_files(self, table: str, state: Mapping) -> int:
+        """How many data files a reader of the table reads."""
+        files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(self.path(table))
+        return files.where(F.col("batch").between(state["base"], state["batch"])).select("path").count()
 
-def publish(df: DataFrame, target: str) -> int:
-    """Replace the published contents of ``target`` by ``df``.
+
+def publish(df: DataFrame, target: str, label: str | None = None) -> int:
+    """Replace the published contents of ``target`` by ``df``, known as ``label``.
 
     The new version is written completely under ``target/batch=<v>`` before
     the commit log names it, so a failed write leaves readers on the previous
@@ -136,10 +141,17 @@ def publish(df: DataFrame, target: str) -> int:
     last = log.last()
     version = 0 if last is None else last + 1
     df.write.mode("overwrite").parquet(f"{target.rstrip('/')}/batch={version}")
-    log.commit(version)
+    log.commit(version, stream=label, base=version)
     return version
 
 
+def published_labels(spark: SparkSession, target: str) -> set[str]:
+    """The labels under which versions of a target were published, the newest
+    hundred at most."""
+    log = CommitLog(spark, f"{target.rstrip('/')}/_commits").read().where("stream IS NOT NULL")
+    return {r[0] for r in log.orderBy(F.desc("batch")).select("stream").limit(100).collect()}
+
+
 def full_refresh(df: DataFrame, target: str) -> int:
     """Replace a target table's contents by ``df`` (see :func:`publish`)."""
     return publish(df, target)
