@@ -1,6 +1,6 @@
 """Column functions: built-in Spark expressions for times, payloads and requests."""
 
-from starflow.functions.payload import is_json_object, is_json_value, parse_payload, serialize_envelope
+from starflow.functions.payload import canonical_json, is_json_object, is_json_value, parse_payload, serialize_envelope
 from starflow.functions.text import fold_city_name
 from starflow.functions.time import (
     calendar_parts,
@@ -18,6 +18,7 @@ from starflow.functions.urls import request_url
 
 __all__ = [
     "calendar_parts",
+    "canonical_json",
     "epoch_seconds",
     "epoch_to_timestamp",
     "floor_hour",

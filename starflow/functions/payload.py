@@ -22,6 +22,13 @@ def is_json_object(c: ColumnOrName) -> Column:
     return F.coalesce(text.startswith("{") & text.endswith("}"), F.lit(False)) & is_json_value(c)
 
 
+def canonical_json(c: ColumnOrName) -> Column:
+    """JSON text in one spelling: keys in order, no spaces, numbers without
+    superfluous zeros.  Equal data give equal text (numbers written with an
+    exponent keep a form of their own).  Text that can't be parsed stays."""
+    return F.coalesce(F.to_json(F.try_parse_json(_col(c))), _col(c))
+
+
 def parse_payload(c: ColumnOrName, schema: T.DataType) -> Column:
     """Response body -> nested value of the declared schema; absent fields are null."""
     return F.from_json(_col(c), schema)

@@ -55,8 +55,8 @@ def hour_of(epoch: ColumnOrName) -> Column:
 
 def parse_timestamp(c: ColumnOrName) -> Column:
     """Stored text such as '2024-01-01 05:00:00' or ISO-8601 with 'T' and a
-    fraction -> zone-less timestamp."""
-    return F.to_timestamp_ntz(F.regexp_replace(_col(c), "T", " "))
+    fraction -> zone-less timestamp; other text gives null."""
+    return F.regexp_replace(_col(c), "T", " ").try_cast("timestamp_ntz")
 
 
 def weekday_name(date: ColumnOrName) -> Column:

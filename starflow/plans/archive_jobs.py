@@ -12,15 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.functions import parse_payload
+from starflow.functions import canonical_json, parse_payload
 from starflow.plans import star
 from starflow.plans.observations import pollution_rows, weather_rows
+from starflow.plans.pipeline_jobs import ingest_poll_log, read_history
 from starflow.schemas import POLLUTION_PAYLOAD, WEATHER_PAYLOAD
-from starflow.session import new_run_dir
+from starflow.session import checkpointed, new_run_dir
 from starflow.sources.archives import (
     ARCHIVE_ORDER,
     corrupt_archive_report,
     distinct_envelopes,
+    paired_envelopes,
     read_archives,
 )
 from starflow.sources.store import StarStore
@@ -56,7 +58,7 @@ def archive_feed_divergence(envelopes: DataFrame) -> DataFrame:
 
 def archive_envelope_dedup(envelopes: DataFrame) -> DataFrame:
     """Per feed and city: envelopes read, distinct envelopes, repeats and documents."""
-    per_identity = envelopes.groupBy("feed", "city", "envelope_ts", "data").agg(
+    per_identity = envelopes.groupBy("feed", "city", "envelope_ts", canonical_json("data").alias("data")).agg(
         F.count(F.lit(1)).alias("_n"))
     ident = per_identity.groupBy("feed", "city").agg(
         F.sum("_n").alias("envelopes"), F.count(F.lit(1)).alias("distinct_envelopes"))
@@ -88,12 +90,41 @@ def build_star_from_archives(spark: SparkSession, archives: DataFrame, root: str
     return store
 
 
+def archives_to_raw_log(archives: DataFrame, root: str) -> DataFrame:
+    """Carry the polls that archive documents hold over into the raw history
+    under ``root``, each once, however often it is run.
+
+    Reports lie beside it: ``unpaired`` has the envelopes without a partner or
+    a readable time, ``corrupt_documents`` the documents that can't be read.
+    Returns the history's polls as city, fetched_at, pollution_ts,
+    weather_data, pollution_data."""
+    corrupt_archive_report(archives).write.mode("overwrite").parquet(f"{root}/corrupt_documents")
+    paired = checkpointed(paired_envelopes(read_archives(archives)))
+    paired.where("pollution_ts IS NULL").select("feed", "city", "envelope_ts", "doc_id").write.mode("overwrite").parquet(f"{root}/unpaired")
+    polls = paired.where("pollution_ts IS NOT NULL").select(
+        F.xxhash64("city", "envelope_ts").alias("poll_id"), "city", F.col("envelope_ts").alias("fetched_at"),
+        F.col("pollution_ts").alias("received_at"), F.lit(200).alias("weather_status"), F.col("data").alias("weather_body"),
+        F.lit(200).alias("pollution_status"), F.col("pollution_data").alias("pollution_body"))
+    ingest_poll_log(polls, f"{root}/raw", f"{root}/quarantine")
+    return read_history(archives.sparkSession, f"{root}/raw").select(
+        "city", "fetched_at", F.col("received_at").alias("pollution_ts"), F.col("weather_body").alias("weather_data"),
+        F.col("pollution_body").alias("pollution_data"))
+
+
 # ----------------------------------------------------------------------- jobs
 
 
+def archives_to_raw_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history kept in archive documents as polls of the raw log."""
+    return archives_to_raw_log(load_archives(spark, data_dir), new_run_dir(spark, "from-archives"))
+
+
 def read_archives_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per city and envelope of the readable archive documents."""
-    return read_archives(load_archives(spark, data_dir)).drop("saved_at")
+    """One row per city and envelope of the readable archive documents; the
+    others are reported in a table of their own."""
+    archives = load_archives(spark, data_dir)
+    corrupt_archive_report(archives).write.parquet(new_run_dir(spark, "corrupt-documents"))
+    return read_archives(archives).drop("saved_at")
 
 
 def corrupt_archive_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
