@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starflow.functions import ingest_timestamp
+
 
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -99,12 +101,6 @@ def union_history(existing: DataFrame | None, new: DataFrame) -> DataFrame:
     return existing.unionByName(new, allowMissingColumns=True)
 
 
-def wrap_envelope(polls: DataFrame, body: str, fetched_at: str, city: str = "city") -> DataFrame:
-    """Wrap a payload as ``{timestamp, data}`` under its city."""
-    from starflow.functions import ingest_timestamp
-
-    return polls.select(
-        F.col(city).alias("city"),
-        F.struct(ingest_timestamp(fetched_at).alias("timestamp"),
-                 F.col(body).alias("data")).alias("envelope"),
-    )
+def wrap_envelope(fetched_at: Column, data: Column) -> Column:
+    """Wrap a payload as ``{timestamp, data}``, the form archives keep it in."""
+    return F.struct(ingest_timestamp(fetched_at).alias("timestamp"), data.alias("data"))

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starflow.functions import epoch_seconds, floor_hour, is_weekend
-from starflow.operators.keys import broadcast_if_small
 from starflow.operators.sequence import runs_of_consecutive
 from starflow.plans import star
 from starflow.plans.star_jobs import load_observations
@@ -35,15 +34,6 @@ def readings(pollution: DataFrame) -> DataFrame:
     return star.pollution_readings(pollution).withColumnRenamed("date_time", "hour")
 
 
-def readings_from_star(pollutants_fact: DataFrame, location_dim: DataFrame,
-                       date_dim: DataFrame) -> DataFrame:
-    """The same readings recovered from stored star tables."""
-    loc = broadcast_if_small(location_dim.select("location_sk", "city"))
-    dd = broadcast_if_small(date_dim.select("date_sk", F.col("date_time").alias("hour")))
-    return (pollutants_fact.join(loc, "location_sk").join(dd, "date_sk")
-            .select("city", "hour", *star.POLLUTION_MEASURES).distinct())
-
-
 def hourly_pm25(rd: DataFrame) -> DataFrame:
     """hour_pm2_5: mean non-null PM2.5 of a city's readings in one hour;
     hours whose readings all lack PM2.5 are left out."""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions import canonical_json, parse_payload
+from starflow.operators.reshape import project
 from starflow.plans import star
 from starflow.plans.observations import pollution_rows, weather_rows
 from starflow.plans.pipeline_jobs import ingest_poll_log, read_history
@@ -106,9 +107,9 @@ def archives_to_raw_log(archives: DataFrame, root: str) -> DataFrame:
         F.col("pollution_ts").alias("received_at"), F.lit(200).alias("weather_status"), F.col("data").alias("weather_body"),
         F.lit(200).alias("pollution_status"), F.col("pollution_data").alias("pollution_body"))
     ingest_poll_log(polls, f"{root}/raw", f"{root}/quarantine")
-    return read_history(archives.sparkSession, f"{root}/raw").select(
-        "city", "fetched_at", F.col("received_at").alias("pollution_ts"), F.col("weather_body").alias("weather_data"),
-        F.col("pollution_body").alias("pollution_data"))
+    return project(read_history(archives.sparkSession, f"{root}/raw"), {
+        "city": "city", "fetched_at": "fetched_at", "received_at": "pollution_ts", "weather_body": "weather_data",
+        "pollution_body": "pollution_data"})
 
 
 # ----------------------------------------------------------------------- jobs

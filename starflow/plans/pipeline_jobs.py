@@ -15,11 +15,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starflow.functions import ingest_timestamp
+from starflow.functions import serialize_envelope
+from starflow.operators.reshape import wrap_envelope
 from starflow.plans import star
 from starflow.plans.star_jobs import build_star_into, load_observations, polls_path
 from starflow.schemas import LOCATION_DIM, STAR_TABLES
-from starflow.session import checkpointed, new_run_dir
+from starflow.session import checkpointed, is_missing, new_run_dir
 from starflow.sources.csv_tables import (
     file_lines,
     malformed_lines,
@@ -50,7 +51,7 @@ def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     try:
         return spark.read.schema(ddl).option("basePath", path).parquet(path)
     except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
+        if not is_missing(err):
             raise
         return spark.createDataFrame([], ddl)
 
@@ -102,11 +103,6 @@ def ingest_poll_log(polls: DataFrame, history_path: str, quarantine_path: str) -
     return new
 
 
-def append_raw(polls: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
-    """Append each complete poll to the raw history once (see :func:`ingest_poll_log`)."""
-    return ingest_poll_log(polls, history_path, quarantine_path)
-
-
 def ingest_poll_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each complete poll once in a raw history partitioned by fetch date."""
     root = new_run_dir(spark, "ingest")
@@ -136,11 +132,9 @@ def serialize_poll_envelopes(polls: DataFrame) -> DataFrame:
         F.struct(F.lit("pollution").alias("feed"), F.col("pollution_body").alias("body")))))
     g = feeds.groupBy("feed", "city", "fetch_date").agg(
         F.sort_array(F.collect_list(F.struct("fetched_at", "poll_id", "body"))).alias("_e"))
-    envs = F.transform("_e", lambda e: F.struct(
-        ingest_timestamp(e.getField("fetched_at")).alias("timestamp"),
-        F.parse_json(e.getField("body")).alias("data")))
+    envs = F.transform("_e", lambda e: wrap_envelope(e.getField("fetched_at"), F.parse_json(e.getField("body"))))
     return g.select("feed", "city", "fetch_date", F.size("_e").cast("bigint").alias("envelopes"),
-                    F.to_json(F.create_map(F.col("city"), envs)).alias("document"))
+                    serialize_envelope(F.create_map(F.col("city"), envs)).alias("document"))
 
 
 def serialize_poll_envelopes_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from starflow.functions import calendar_parts, floor_hour
 from starflow.operators.keys import (
     anti_join_null_safe,
+    distinct_rows,
     first_per_key,
     number_rows,
 )
@@ -40,7 +41,7 @@ from starflow.operators.lookups import (
     lookup_date_roles,
     lookup_location_key,
 )
-from starflow.operators.reshape import stack_times
+from starflow.operators.reshape import drop_null_times, stack_times
 from starflow.schemas import (
     CITY_CONDITIONS,
     POLLUTION_MEASURES,
@@ -81,7 +82,7 @@ def stacked_times(weather: DataFrame, pollution: DataFrame,
     w_roles = TIME_ROLES[1:]
     w = stack_times(weather, [c for c, _ in w_roles], [r for _, r in w_roles], keep=["city", *order])
     w = w.withColumn("role_rank", F.col("role_rank") + 1)
-    return p.unionByName(w).filter(F.col("time").isNotNull())
+    return drop_null_times(p.unionByName(w), "time")
 
 
 def date_candidates(weather: DataFrame, pollution: DataFrame,
@@ -181,7 +182,7 @@ def pollution_readings(pollution: DataFrame, extra: Sequence[str] = (),
                        measures: Sequence[str] = POLLUTION_MEASURES) -> DataFrame:
     """Distinct hourly readings: (city, hour of pollution_dt, aqi, components);
     readings without a time are left out."""
-    return pollution.filter(F.col("pollution_dt").isNotNull()).select(
+    return drop_null_times(pollution, "pollution_dt").select(
         "city", *extra, floor_hour("pollution_dt").alias("date_time"), *measures
     ).distinct()
 
@@ -312,8 +313,8 @@ def join_feeds_by_city(weather: DataFrame, pollution: DataFrame) -> DataFrame:
     weather row of a city with every pollution row of that city.  Its size is
     the product of the two feeds per city, so the star build never calls it;
     it exists to measure and reproduce that pairing."""
-    w = weather.drop("poll_id", "fetched_at").distinct()
-    p = pollution.drop("poll_id", "fetched_at", "weather_id").distinct()
+    w = distinct_rows(weather, ["poll_id", "fetched_at"])
+    p = distinct_rows(pollution, ["poll_id", "fetched_at", "weather_id"])
     return w.join(p, "city", "inner").distinct()
 
 

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,6 +45,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
+def is_missing(err: AnalysisException) -> bool:
+    """Whether reading failed because nothing is stored at the path yet.  Any
+    other fault must be raised: rows taken for missing would be stored twice."""
+    return err.getCondition() == "PATH_NOT_FOUND"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a shared folder to write to."""
     root = work_root(spark)
@@ -91,7 +98,3 @@ def all_side_by_side(spark: SparkSession, tasks: Mapping[str, Callable[[], Any]]
     for err in errors.values():
         raise err
     return results
-
-
-def unique_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"

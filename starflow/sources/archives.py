@@ -7,11 +7,13 @@ a corrupt one is reported and left as it is, never rewritten.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starflow.functions import canonical_json, epoch_seconds, is_json_value, parse_timestamp, seconds_between
 from starflow.schemas import ARCHIVE_DOCUMENT
+from starflow.session import is_missing
 
 ARCHIVE_ORDER = ("saved_at", "doc_id", "city_ord", "pos")
 
@@ -29,7 +31,7 @@ def classify_documents(archives: DataFrame, body: str = "body") -> DataFrame:
     text = F.col(body)
     doc = F.from_json(text, ARCHIVE_DOCUMENT)
     problem = (
-        F.when(text.isNull() | (F.trim(text) == ""), "empty")
+        F.when(text.isNull() | text.rlike(r"\A\s*\z"), "empty")
         .when(~is_json_value(text), "unparseable")
         .when(doc.isNull() | _bad_envelopes(doc), "wrong_shape")
     )
@@ -109,12 +111,12 @@ def read_archive_files(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Archive documents stored as files (one multi-line JSON document per
     file) in the shape of the ``archives`` table.  A missing path reads as an
     empty table; document ids are derived from the file path."""
-    from pyspark.errors import AnalysisException
-
     schema = "doc_id bigint, feed string, saved_at timestamp_ntz, body string"
     try:
         raw = spark.read.text(path, wholetext=True)
-    except AnalysisException:
+    except AnalysisException as err:
+        if not is_missing(err):
+            raise
         return spark.createDataFrame([], schema)
     meta = F.col("_metadata")
     return raw.select(

@@ -8,7 +8,7 @@ so a poll is identified by ``poll_id`` alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -41,7 +41,8 @@ def read_polls(spark: SparkSession, path: str) -> DataFrame:
 
 
 def keep_complete_polls(polls: DataFrame) -> DataFrame:
-    """Keep a poll only when both responses have status 200 (bodies unchecked)."""
+    """Keep a poll only when both responses have status 200 (bodies unchecked).
+    This filter reaches the scan, which then skips the bodies of failed polls."""
     return polls.filter((F.col("weather_status") == 200) & (F.col("pollution_status") == 200))
 
 
@@ -70,7 +71,7 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 def complete_polls(polls: DataFrame) -> DataFrame:
     """Distinct complete polls with all their raw columns."""
-    return distinct_polls(poll_outcome(polls).filter(F.col("reason").isNull()).drop("reason"))
+    return distinct_polls(poll_outcome(keep_complete_polls(polls)).filter(F.col("reason").isNull()).drop("reason"))
 
 
 def quarantine(polls: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def parsed_polls(polls: DataFrame, weather_schema=WEATHER_PAYLOAD,
     the same with or without redelivered copies; they pass ``dedup=False``
     and skip that shuffle of the largest table altogether.
     """
-    ok = poll_outcome(polls).filter(F.col("reason").isNull())
+    ok = poll_outcome(keep_complete_polls(polls)).filter(F.col("reason").isNull())
     parsed = ok.select(
         "poll_id", "city", "fetched_at", "received_at",
         parse_payload("weather_body", weather_schema).alias("w"),

@@ -16,7 +16,6 @@ being read.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from starflow.schemas import STAR_TABLES
+from starflow.session import is_missing
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -49,7 +49,7 @@ def _try_read(spark: SparkSession, schema: T.StructType, path: str, **options) -
     try:
         return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if is_missing(err):
             return None
         raise
 
@@ -152,18 +152,9 @@ def published_labels(spark: SparkSession, target: str) -> set[str]:
     return {r[0] for r in log.orderBy(F.desc("batch")).select("stream").limit(100).collect()}
 
 
-def full_refresh(df: DataFrame, target: str) -> int:
-    """Replace a target table's contents by ``df`` (see :func:`publish`)."""
-    return publish(df, target)
-
-
 def read_published(spark: SparkSession, target: str, ddl: str) -> DataFrame:
     """The current version of a published table."""
     last = CommitLog(spark, f"{target.rstrip('/')}/_commits").last()
     if last is None:
         return spark.createDataFrame([], T.StructType.fromDDL(ddl))
     return _read_ids(spark, target.rstrip("/"), ddl, F.col("batch") == last)
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
