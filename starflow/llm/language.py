@@ -1,7 +1,7 @@
 """Language identification by compression with per-language dictionaries.
 
 A Zstandard raw-content dictionary is cut from labelled text of each language.
-A document's words are compressed, block by block, with every dictionary; the
+All of a document's words are compressed, block by block, with every dictionary; the
 language whose dictionary gives the smallest total is chosen.  How much larger
 the runner-up comes out is the margin, and a document whose margin is too
 narrow can be rejected.
@@ -13,11 +13,11 @@ its whole text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,20 +31,22 @@ UNKNOWN = "und"
 #: of a few words and rare mixed ones lie above it (most above 0.1); texts in other languages lie below.
 CLEAR_MARGIN = 0.02
 
-_NO_LETTER = re.compile(r"[\W\d_]+")
+_LETTER, _BETWEEN_WORDS = regex.compile(r"\p{L}"), regex.compile(r"[^\p{L}\p{M}]+")
 
 
-def letters_only(text: str | None) -> bytes:
-    """A text's distinct words in order of appearance, lower-cased, without
-    digits and punctuation; empty if it has no letter."""
-    words = dict.fromkeys(_NO_LETTER.sub(" ", (text or "").lower()).split())
-    return f" {' '.join(words)} ".encode() if words else b""
+def words_of(text: str | None) -> bytes:
+    """All words of a text, lower-cased, with single spaces around them; empty
+    if it has no letter."""
+    if not text or not _LETTER.search(text):
+        return b""
+    return f" {_BETWEEN_WORDS.sub(' ', text.lower()).strip()} ".encode()
 
 
 def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                        sample_docs: int = SAMPLE_DOCS) -> dict[str, bytes]:
     """Dictionary content per language from a sample of labelled documents.
-    Rows without text or language teach nothing."""
+    Each text of a language counts once, and each word once per text.  Rows
+    without text or language teach nothing."""
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
@@ -52,8 +54,9 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_docs / n))])[F.col("lang")]
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
     found: dict[str, list[bytes]] = {}
-    for lang, text in sorted((r["lang"], r["text"]) for r in drawn.where("text IS NOT NULL").toLocalIterator()):
-        found.setdefault(lang, []).append(letters_only(text))
+    for lang, text in sorted((r["lang"], r["text"]) for r in drawn.where("text IS NOT NULL").distinct().toLocalIterator()):
+        if words := dict.fromkeys(words_of(text).split()):
+            found.setdefault(lang, []).append(b" " + b" ".join(words) + b" ")
     learnt = {}
     for lang, texts in found.items():
         # a like part of each document, so that none fills the dictionary alone
@@ -77,7 +80,7 @@ def _compressors(contents: tuple[tuple[str, bytes], ...]) -> list:
 
 def classify(text: str | None, dictionaries: tuple[tuple[str, bytes], ...], min_margin: float = 0.0) -> tuple[str, float]:
     """Language and margin of one text."""
-    words = letters_only(text)
+    words = words_of(text)
     if not words or not dictionaries:
         return UNKNOWN, 0.0
     blocks = [words[i:i + BLOCK_BYTES] for i in range(0, len(words), BLOCK_BYTES)]
