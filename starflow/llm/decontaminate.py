@@ -15,12 +15,14 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starflow.llm.tables import stored
 from starflow.llm.windows import byte_table, hash_words, slices, window_hashes
 from starflow.session import read_table
 
@@ -49,7 +51,8 @@ def item_windows(items: list[tuple[object, str | None]], size: int) -> dict[tupl
 
 
 def _scanner(windows: dict[tuple[str, ...], set[str]]):
-    """A function over record batches (doc_id, text) that reports hits."""
+    """A function over record batches (doc_id, text) that reports hits; further
+    columns are kept."""
     by_size: dict[int, dict[int, list[tuple[str, ...]]]] = defaultdict(lambda: defaultdict(list))
     for words in windows:
         hashed, _ = hash_words(pa.array([" ".join(words)]), _WORD_BYTES)
@@ -83,8 +86,8 @@ def _scanner(windows: dict[tuple[str, ...], set[str]]):
                 hits[doc], items[doc] = sorted(covered), sorted(seen)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(np.diff(bounds)), pa.array(hits, schema[2].type),
-                 pa.array(items, schema[3].type)],
-                schema=schema)
+                 pa.array(items, schema[3].type), *batch.columns[2:]],
+                schema=pa.schema([*schema, *list(batch.schema)[2:]]))
 
     return scan
 
@@ -112,12 +115,24 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id"
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     tests = benchmark.select(F.col(item_col), F.col(item_text_col))
-    found = [rows.mapInArrow(_scanner(windows), _HITS) for windows in _blocks(tests, size, max_windows)]
-    if len(found) == 1:
-        return found[0]
-    merge = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
-    return (reduce(DataFrame.unionByName, found).groupBy("doc_id")
-            .agg(F.max("n_words").alias("n_words"), merge("hit_words"), merge("items")))
+    blocks = _blocks(tests, size, max_windows)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return rows.mapInArrow(_scanner(first), _HITS)
+    keyed = rows.withColumn("text_key", F.sha2(F.coalesce("text", F.lit("")), 256))
+    # each block's findings are stored before the next is read, so the driver holds one block at a time
+    found = [stored(keyed.mapInArrow(_scanner(windows), f"{_HITS}, text_key string"), "benchmark-hits")
+             for windows in chain([first, second], blocks)]
+
+    def merged(name: str) -> Column:
+        return F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+
+    # a row that is repeated comes back as often as it was there
+    return (reduce(DataFrame.unionByName, found).groupBy("doc_id", "text_key")
+            .agg(F.max("n_words").alias("n_words"), merged("hit_words"), merged("items"),
+                 (F.count(F.lit(1)) / len(found)).cast("int").alias("_copies"))
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select("doc_id", "n_words", "hit_words", "items"))
 
 
 def remove_hits(docs: DataFrame, benchmark: DataFrame, max_hit_share: float = 0.0, **options) -> DataFrame:
