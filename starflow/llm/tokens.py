@@ -32,7 +32,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.words: dict[str, np.ndarray] = {}
 
     def _learn(self, words: list[str]) -> None:

@@ -9,6 +9,7 @@ from importlib.resources import files
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starflow.llm import chat, decontaminate, exact_dedup, html_text, language, licences, near_duplicates, packing
@@ -29,7 +30,7 @@ def odd_texts():
     for cut in (3, 8, 20, 40):
         texts.append(" ".join([*body[cut:], *rng.choice(WORDS, cut)]))
     texts.append(" ".join(rng.choice(WORDS, 9000)))
-    texts += ["x   y \n z ", "naïve Straße 東京 <|endoftext|>  end", "!!! 12 34"]
+    texts += ["x   y \n z ", "naïve Straße 東京 <|endoftext|>  end", "!!! 12 34", "one <|endoftext|> two x<|endoftext|>y <|endoftext|>"]
     return texts
 
 
@@ -88,9 +89,12 @@ def test_benchmark_hits(spark, limit):
     item = "Alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     tests = spark.createDataFrame([(1, item), (2, "short item"), (3, None), (4, "")], "item_id int, text string")
     rows = [(1, f"so, {item.upper()}! yes"), (2, "a short, item and a short item"), (3, None), (4, "alpha beta gamma")]
+    rows += [(5, "a short item")] * 2 + [(5, "alpha")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r["doc_id"]: (r["n_words"], list(r["hit_words"]), list(r["items"]))
-           for r in decontaminate.benchmark_hits(docs, tests, max_windows=limit).collect()}
+    found = [(r["doc_id"], (r["n_words"], list(r["hit_words"]), list(r["items"])))
+             for r in decontaminate.benchmark_hits(docs, tests, max_windows=limit).collect()]
+    assert sorted(hits for i, hits in found if i == 5) == [(1, [], []), (3, [1, 2], ["2"]), (3, [1, 2], ["2"])]
+    got = {i: hits for i, hits in found if i != 5}
     assert got == {1: (13, list(range(1, 12)), ["1"]), 2: (7, [1, 2, 5, 6], ["2"]), 3: (0, [], []), 4: (3, [], [])}
     assert sorted(r["doc_id"] for r in decontaminate.remove_hits(docs, tests).collect()) == [3, 4]
 
@@ -99,9 +103,9 @@ def test_benchmark_hits(spark, limit):
 def test_encoder_equals_whole_texts(name):
     import pyarrow as pa
 
-    encoder = TextEncoder(tokenizer_path(name))
+    encoder, library = TextEncoder(tokenizer_path(name)), Tokenizer.from_file(tokenizer_path(name))
     ids, sizes = encoder.encode(pa.array(odd_texts()), 7)
-    whole = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids + [7] for t in odd_texts()]
+    whole = [library.encode(t or "", add_special_tokens=False).ids + [7] for t in odd_texts()]
     assert sizes.tolist() == [len(w) for w in whole]
     assert ids.tolist() == [i for w in whole for i in w]
 
@@ -177,10 +181,11 @@ def test_languages(spark):
     mixed = lambda text, n: " ".join(np.random.default_rng(n).permutation(text.split()))
     rows = [(i, mixed(t, i), lang) for i, (t, lang) in enumerate([(english, "en"), (german, "de")] * 30)]
     learnt = language.learn_dictionaries(spark.createDataFrame([*rows, (99, None, "fr"), (98, "x", None)], "doc_id long, text string, lang string"))
-    asked = spark.createDataFrame([(1, mixed(english, 100)), (2, mixed(german, 101)), (3, None), (4, "12 !")], "doc_id long, text string")
+    asked = spark.createDataFrame([(1, mixed(english, 100)), (2, mixed(german, 101)), (3, None), (4, "12 !"),
+                                   (5, " ".join([english] * 200 + [german])), (6, "½ ² 12")], "doc_id long, text string")
     got = {r["doc_id"]: r["lang_pred"] for r in language.identify_languages(asked, learnt).collect()}
-    assert got == {1: "en", 2: "de", 3: "und", 4: "und"}
-    assert {r["doc_id"] for r in language.keep_identified(asked, learnt).collect()} == {1, 2}
+    assert got == {1: "en", 2: "de", 3: "und", 4: "und", 5: "en", 6: "und"}
+    assert {r["doc_id"] for r in language.keep_identified(asked, learnt).collect()} == {1, 2, 5}
 
 
 def test_pipeline_drops_texts_in_unlearnt_languages(spark):
