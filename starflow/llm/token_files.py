@@ -3,13 +3,14 @@
 A token file is an Arrow IPC file with these columns, one row per sequence:
 
 * ``ids``: a fixed-size list of unsigned integers, the sequence's token ids;
-* ``used``: a fixed-size list of bytes, 0 where the last sequence of a file is
-  padded and else 1;
-* ``ends``: a fixed-size list of bytes, 1 at a document's end id;
+* ``used``: a fixed-size list of booleans, false where the last sequence of a
+  file is padded;
+* ``ends``: a fixed-size list of booleans, true at a document's end id;
 * ``documents``: the identifiers of the documents that end in the sequence.
 
 Fixed-size lists without compression let a reader map a file into memory and
-take any sequence without copying.  Files follow each other in document order;
+take any sequence and its masks as Arrow arrays without copying.  Masks are kept
+as bits, since bytes would double the files.  Files follow each other in document order;
 a manifest table lists the files that belong to the data set, so files left by
 a failed task are never read.
 """
@@ -40,8 +41,8 @@ BATCH_ROWS = 256
 
 def _schema(length: int, vocabulary: int) -> pa.Schema:
     kind = pa.uint16() if vocabulary <= 1 << 16 else pa.uint32()
-    return pa.schema([("ids", pa.list_(kind, length)), ("used", pa.list_(pa.uint8(), length)),
-                      ("ends", pa.list_(pa.uint8(), length)), ("documents", pa.list_(pa.int64()))])
+    return pa.schema([("ids", pa.list_(kind, length)), ("used", pa.list_(pa.bool_(), length)),
+                      ("ends", pa.list_(pa.bool_(), length)), ("documents", pa.list_(pa.int64()))])
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -79,7 +80,7 @@ class _SequenceWriter:
             fixed = lambda values, kind: pa.FixedSizeListArray.from_arrays(pa.array(values, kind.value_type), type=kind)
             self.writer.write_batch(pa.RecordBatch.from_arrays(
                 [fixed(part.astype(self.schema[0].type.value_type.to_pandas_dtype()), self.schema[0].type),
-                 fixed(used.view(np.uint8), self.schema[1].type), fixed(stop.view(np.uint8), self.schema[2].type),
+                 fixed(used, self.schema[1].type), fixed(stop, self.schema[2].type),
                  pa.ListArray.from_arrays(pa.array(done, pa.int32()), pa.array(documents[:done[-1]], pa.int64()))],
                 schema=self.schema))
             documents = documents[done[-1]:]
@@ -133,11 +134,13 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_col: str
 
 
 def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and mask of one sequence of a local token file, mapped, not copied."""
+    """Ids and mask of one sequence of a local token file: the ids are mapped, not
+    copied; the mask's bits are unpacked for numpy."""
     with pa.memory_map(path) as source:
         batch = pa.ipc.open_file(source).get_batch(number // BATCH_ROWS)
         row = number % BATCH_ROWS
-        return batch.column("ids")[row].values.to_numpy(), batch.column("used")[row].values.to_numpy().view(bool)
+        return (batch.column("ids")[row].values.to_numpy(),
+                batch.column("used")[row].values.to_numpy(zero_copy_only=False))
 
 
 def read_token_files(manifest: DataFrame) -> DataFrame:
@@ -152,9 +155,9 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                 file, size, crc = pa.ipc.open_file(source), 0, 0
                 for k in range(file.num_record_batches):
                     rows = file.get_batch(k)
-                    used = rows.column("used").flatten().to_numpy().view(bool)
+                    used = rows.column("used").flatten().to_numpy(zero_copy_only=False)
                     data = memoryview(rows.column("ids").flatten().to_numpy()[used].astype("<u4").tobytes())
-                    ends = np.flatnonzero(rows.column("ends").flatten().to_numpy()[used]) + 1
+                    ends = np.flatnonzero(rows.column("ends").flatten().to_numpy(zero_copy_only=False)[used]) + 1
                     sizes, crcs, done = [], [], 0
                     for end in ends.tolist():
                         sizes.append(size + end - done)
