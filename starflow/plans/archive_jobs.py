@@ -1,4 +1,4 @@
-"""Jobs over the archive documents, the reference pipeline's own input form.
+"""Jobs over archive documents, the form in which earlier runs kept their answers.
 
 The star can be built from archives as from the poll log: envelopes take the
 place of complete polls and their position (saved_at, doc_id, city_ord, pos)
