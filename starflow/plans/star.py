@@ -29,8 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starflow.functions import calendar_parts, floor_hour
+from starflow.functions.text import fold_city_name
 from starflow.operators.keys import (
     anti_join_null_safe,
+    broadcast_if_small,
     distinct_rows,
     first_per_key,
     number_rows,
@@ -52,7 +54,7 @@ from starflow.schemas import (
     measures_of,
     widened,
 )
-from starflow.session import all_side_by_side
+from starflow.session import all_side_by_side, checkpointed
 from starflow.sources.store import StarStore
 
 POLL_ORDER = ("fetched_at", "poll_id")
@@ -357,7 +359,8 @@ def grow_star(store: StarStore, weather: DataFrame, pollution: DataFrame,
     held = [weather, pollution] if persist_inputs else []
     if not both_feeds_checked:
         weather, pollution = restrict_to_both_feeds(weather, pollution)
-    layout = {t: state["layout"].get(t, ddl) for t, ddl in STAR_TABLES.items()}
+    weather, pollution = accepted(store, state, weather, pollution, order)
+    layout = {**STAR_TABLES, **state["layout"]}
     layout["weather_fact"] = widened(layout["weather_fact"], weather.columns, "main_")
     layout["pollutants_fact"] = widened(layout["pollutants_fact"], pollution.columns, "pollution_components_")
     layout["city_conditions"] = CITY_CONDITIONS
@@ -418,6 +421,38 @@ def _with_measures(observations: DataFrame, ddl: str) -> DataFrame:
                                      if c not in observations.columns})
 
 
+def with_stored_spellings(store: StarStore, state: Mapping, weather: DataFrame, pollution: DataFrame,
+                          order: Sequence[str] = POLL_ORDER) -> tuple[DataFrame, DataFrame]:
+    """Once places were merged, give every observation the name its place is
+    stored under, or, for a new place, the name it is first seen under."""
+    if "city_spellings" not in state["layout"]:
+        return weather, pollution
+    seen = (weather.groupBy("city").agg(F.min(F.struct(*order)).alias("first"))
+            .withColumn("folded", fold_city_name("city")))
+    stored = (store.read("location_dim", state).groupBy(fold_city_name("city").alias("folded"))
+              .agg(F.min_by("city", "location_sk").alias("stored")))
+    first = seen.groupBy("folded").agg(F.min_by("city", F.struct("first", "city")).alias("new"))
+    names = checkpointed(seen.join(first, "folded").join(stored, "folded", "left")
+                         .select("city", F.coalesce("stored", "new").alias("name")))
+
+    def renamed(rows: DataFrame) -> DataFrame:
+        return (rows.join(broadcast_if_small(names), "city", "left")
+                .withColumn("city", F.coalesce("name", "city")).select(*rows.columns))
+
+    return renamed(weather), renamed(pollution)
+
+
+def accepted(store: StarStore, state: Mapping, weather: DataFrame, pollution: DataFrame,
+             order: Sequence[str] = POLL_ORDER) -> tuple[DataFrame, DataFrame]:
+    """The observations that a batch may add: those of withdrawn polls stay
+    out, and merged places go by one name."""
+    if "withdrawn_periods" in state["layout"]:
+        for start, end in store.read("withdrawn_periods", state).collect():
+            outside = (F.col("fetched_at") < F.lit(start)) | (F.col("fetched_at") >= F.lit(end))
+            weather, pollution = (rows.where(outside) if "fetched_at" in rows.columns else rows for rows in (weather, pollution))
+    return with_stored_spellings(store, state, weather, pollution, order)
+
+
 def known_city_conditions(store: StarStore, state: Mapping) -> DataFrame:
     """The conditions each city has shown so far, from the small table kept for
     them or, for a star stored before there was one, from its weather facts."""
@@ -460,8 +495,6 @@ def build_dimensions(weather: DataFrame, pollution: DataFrame,
                      order: Sequence[str] = POLL_ORDER) -> Dimensions:
     """The three dimensions of one build, each cut from its lineage by a
     checkpoint so the facts resolve against small stored tables."""
-    from starflow.session import checkpointed
-
     date_dim = checkpointed(build_date_dim(weather, pollution, order))
     location_dim = checkpointed(build_location_dim(weather, order))
     weather_dim = checkpointed(build_weather_dim(weather, order))

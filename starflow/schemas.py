@@ -148,6 +148,10 @@ STAR_TABLES = {
 
 # Kept beside the facts: the conditions that each city has shown.
 CITY_CONDITIONS = "location_sk bigint, weather_sk bigint"
+# Kept once places were merged: every name of each place.
+CITY_SPELLINGS = "location_sk bigint, city string"
+# Kept once polls were withdrawn: when those were fetched, the end excluded.
+WITHDRAWN_PERIODS = "from_time timestamp_ntz, to_time timestamp_ntz"
 
 SURROGATE_KEYS = {
     "date_dim": "date_sk",
