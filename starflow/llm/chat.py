@@ -44,19 +44,20 @@ def unescape(text: str) -> str:
 
 def fold_events(events: Iterable[tuple]) -> list[tuple[str, str]]:
     """Final (role, text) of each message, in order of first appearance, from
-    (kind, message_id, role, text) in sequence.  Null text counts as empty;
-    an event without a known kind is an error."""
+    (kind, message_id, role, text) in sequence.  Null text counts as empty and
+    a null kind as ``message``; any other unknown kind is an error.  A message's
+    role is the first one that an event names."""
     messages: dict[object, tuple[str, list[str]]] = {}
     for n, (kind, message, role, text) in enumerate(events):
         key = ("new", n) if message is None else message
-        known_role, parts = messages.get(key, (role or "", []))
-        if kind in ("message", "edit", "regenerate"):
+        known_role, parts = messages.get(key, ("", []))
+        if kind in (None, "message", "edit", "regenerate"):
             parts = [text or ""]
         elif kind == "delta":
             parts.append(text or "")
         else:
             raise ValueError(f"unknown kind of event: {kind}")
-        messages[key] = (known_role, parts)
+        messages[key] = (known_role or role or "", parts)
     return [(role, "".join(parts)) for role, parts in messages.values()]
 
 
@@ -84,7 +85,8 @@ def format_conversations(events: DataFrame, learn_from: str = "assistant") -> Da
     loss_starts and loss_lengths.
 
     Events with equal sequence numbers follow each other by role and text;
-    null numbers come first.  A null role is an empty role.  Repeated events
+    null numbers come first.  A null role is an empty role, and a null kind
+    means a whole message.  Repeated events
     count each time.  An empty log gives no rows.  A task sorts its events on
     disk if need be and holds the messages of one conversation at a time.
     """

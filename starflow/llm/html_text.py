@@ -34,6 +34,8 @@ TRAINING_PAGES = 600
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose text is never shown as text of the page.
 _HIDDEN = frozenset("head script style noscript template svg iframe object textarea select".split())
+#: Elements that can stand in a page's head; any other ends it, as text does.
+_IN_HEAD = frozenset("head base basefont bgsound link meta title script style noscript noframes template".split())
 #: Elements that stand inside a line of text; all others end a block.
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
@@ -60,7 +62,14 @@ class _Blocks(HTMLParser):
             self.blocks.append((self.path, text, self.linked))
         self.parts, self.linked = [], 0
 
+    def _end_head(self) -> None:
+        """A head and a body need no tags of their own."""
+        if self.open and self.open[-1][0] == "head":
+            self._close("head")
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         if tag not in _INLINE:
             self.end_block()
             if tag in _END_PARAGRAPH and any(t == "p" for t, _ in self.open):
@@ -94,6 +103,8 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if self.hidden:
             return
         if not self.parts:

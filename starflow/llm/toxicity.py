@@ -197,7 +197,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         .otherwise(min(1.0, SAMPLE_CLEAN / max(1, counts.get(0, 0))))
     # a few thousand rows by their expected number, so they fit every task
     drawn = F.broadcast(marks.where(F.pmod(F.xxhash64("_id"), F.lit(1 << 20)) < share * (1 << 20)))
-    rows = docs.join(drawn, F.col(id_col) == F.col("_id")).select("_toxic", F.coalesce(text_col, F.lit("")).alias("text"))
+    rows = (docs.select(F.col(id_col).alias("_doc"), F.coalesce(text_col, F.lit("")).alias("text"))
+            .join(drawn, F.col("_doc") == F.col("_id")).select("_toxic", "text"))
     texts: tuple[set[str], set[str]] = (set(), set())
     for row in rows.toLocalIterator():
         texts[row["_toxic"]].add(row["text"])

@@ -219,6 +219,34 @@ def test_chat_round_trip(spark):
     assert chat.unescape(got[1]["formatted"][start:start + size]) == "No" + marks
 
 
+def test_chat_events_with_nulls(spark, empty):
+    events = [(1, 0, None, None, "user", "asked"), (1, 1, "delta", "m", None, "an"), (1, 2, "delta", "m", "assistant", "swer")]
+    schema = "conv_id long, seq long, kind string, message_id string, role string, text string"
+    (row,) = chat.format_conversations(spark.createDataFrame(events, schema)).collect()
+    assert chat.parse(row["formatted"]) == [("user", "asked"), ("assistant", "answer")]
+    assert chat.format_conversations(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_toxicity_learns_terms_and_scores(spark, empty):
+    rng = np.random.default_rng(3)
+    words = ["".join(letters) for letters in rng.choice(list("abegiklnou"), (500, 6))]
+    text = lambda *more: " ".join(rng.permutation([*rng.choice(words, 30), *more]))
+    rows = [(i, text("horridword") if i % 2 else text(), i % 2, "clash", "clash") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int, _id string, _toxic string")
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", "toxic"))
+    asked = [(1, text("horridword")), (2, text("horidword")), (3, text()), (4, None), (5, "")]
+    got = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(spark.createDataFrame(asked, "doc_id long, text string"), model).collect()}
+    assert got[1] > 0.5 > got[3] == got[4] == got[5]
+    assert toxicity.score_toxicity(empty, model).count() == 0
+
+
+@pytest.mark.parametrize("head", ["<head><title>t</title>", "<head><title>t</title><script>x()</script></head>", "<title>t</title>"])
+def test_pages_without_body_tag(head):
+    blocks = [text for _, text, _ in html_text.text_blocks(f"<!doctype html><html>{head}<article><p>One.<p>Two.</article>")]
+    assert blocks[-2:] == ["One.", "Two."]
+    assert html_text.text_blocks("<head><title>t</title>Shown")[-1][1] == "Shown"
+
+
 def test_page_texts(spark):
     page = ('<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li></ul></nav>'
             '<article><h1>A  title</h1><p>First &amp; <b>bold</b>\n text.<p>Second one.</article>'
