@@ -260,25 +260,16 @@ def pm25_daily_trend(rd: DataFrame) -> DataFrame:
 def gap_fill_interpolation(rd: DataFrame) -> DataFrame:
     """Continuous hourly PM2.5 per city between its first and last present
     hour, missing hours linearly interpolated in time."""
-    hourly = hourly_pm25(rd)
-    span = hourly.groupBy("city").agg(F.min("hour").alias("_a"), F.max("hour").alias("_b"))
-    grid = span.select("city", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    x = grid.join(hourly, ["city", "hour"], "left").withColumn("_i", _hour_index())
-    known_i = F.when(F.col("hour_pm2_5").isNotNull(), F.col("_i"))
-    before = Window.partitionBy("city").orderBy("_i").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("city").orderBy("_i").rowsBetween(0, Window.unboundedFollowing)
-    x = x.select(
-        "city", "hour", "hour_pm2_5", "_i",
-        F.last("hour_pm2_5", ignorenulls=True).over(before).alias("_v0"),
-        F.last(known_i, ignorenulls=True).over(before).alias("_i0"),
-        F.first("hour_pm2_5", ignorenulls=True).over(after).alias("_v1"),
-        F.first(known_i, ignorenulls=True).over(after).alias("_i1"),
-    )
-    interp = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * (F.col("_i") - F.col("_i0")) / (
-        F.col("_i1") - F.col("_i0"))
-    filled = F.col("hour_pm2_5").isNull()
-    return x.select("city", "hour", F.when(filled, interp).otherwise(F.col("hour_pm2_5")).alias("pm2_5"),
-                    filled.alias("filled"))
+    nxt = Window.partitionBy("city").orderBy("hour")
+    known = hourly_pm25(rd).select("city", F.col("hour").alias("_h0"), F.col("hour_pm2_5").alias("_v0"),
+                                   F.lead("hour").over(nxt).alias("_h1"), F.lead("hour_pm2_5").over(nxt).alias("_v1"))
+    # each present hour brings the missing ones behind it, so only present hours are shuffled and sorted
+    one = F.expr("INTERVAL 1 HOUR")
+    x = known.select("*", F.explode(F.sequence("_h0", F.coalesce(F.col("_h1") - one, "_h0"), one)).alias("hour"))
+    i, i0, i1 = (_hour_index(c) for c in ("hour", "_h0", "_h1"))
+    interp = F.col("_v0") + (F.col("_v1") - F.col("_v0")) * (i - i0) / (i1 - i0)
+    filled = F.col("hour") > F.col("_h0")
+    return x.select("city", "hour", F.when(filled, interp).otherwise(F.col("_v0")).alias("pm2_5"), filled.alias("filled"))
 
 
 def pollution_episode_sessions(rd: DataFrame, threshold: float = 35.0, max_gap_hours: int = 3) -> DataFrame:
