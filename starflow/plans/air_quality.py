@@ -14,7 +14,7 @@ bounded by the time span, not by how many polls a city has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starflow.functions import epoch_seconds, floor_hour, is_weekend
@@ -45,6 +45,13 @@ def _hour_index(c: str = "hour"):
     return F.floor(epoch_seconds(c) / 3600).cast("bigint")
 
 
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation over a group's pairs of non-null values; null with
+    fewer than two pairs or if either side is constant, where it is undefined."""
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+
+
 # ----------------------------------------------------------------- analyses
 
 
@@ -191,12 +198,8 @@ def pm25_humidity_correlation(weather: DataFrame, pollution: DataFrame) -> DataF
     pairs = pollution.select("poll_id", PM25).join(
         weather.select("poll_id", "city", "main_humidity"), "poll_id").filter(
         F.col(PM25).isNotNull() & F.col("main_humidity").isNotNull())
-    g = pairs.groupBy("city").agg(
-        F.count(F.lit(1)).alias("pairs"), F.corr(PM25, F.col("main_humidity").cast("double")).alias("_r"),
-        F.stddev_pop(PM25).alias("_sx"), F.stddev_pop("main_humidity").alias("_sy"))
-    r = F.when((F.col("pairs") >= 2) & (F.col("_sx") > 0) & (F.col("_sy") > 0) & ~F.isnan("_r"),
-               F.col("_r"))
-    return g.select("city", "pairs", r.alias("correlation"))
+    g = pairs.groupBy("city").agg(F.count(F.lit(1)).alias("pairs"), correlation(PM25, "main_humidity").alias("_r"))
+    return g.select("city", "pairs", F.nanvl("_r", F.lit(None)).alias("correlation"))
 
 
 def temperature_anomaly(weather: DataFrame, z: float = 3.0) -> DataFrame:

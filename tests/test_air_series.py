@@ -2,11 +2,20 @@
 
 from datetime import datetime, timedelta
 
-from starflow.plans.air_quality import gap_fill_interpolation
+from starflow.plans.air_quality import gap_fill_interpolation, pm25_humidity_correlation
 
 START = datetime(2024, 1, 1)
 
 
+def test_correlation_of_constant_values_is_null(spark):
+    polls = [(1, "Still", 5.0, 80), (2, "Still", 7.0, 80), (3, "Once", 5.0, 70),
+             (4, "Moving", 1.0, 60), (5, "Moving", 2.0, 62), (6, "Moving", 3.0, 64)]
+    rows = spark.createDataFrame(polls, "poll_id long, city string, pollution_components_pm2_5 double, main_humidity int")
+    got = pm25_humidity_correlation(rows.drop("pollution_components_pm2_5"), rows.select("poll_id", "pollution_components_pm2_5"))
+    found = {r.city: (r.pairs, r.correlation and round(r.correlation, 9)) for r in got.collect()}
+    assert found == {"Still": (2, None), "Once": (1, None), "Moving": (3, 1.0)}
+
+
 def test_gaps_are_filled_without_comparing_all_hours_of_a_city(spark, capsys):
     present = {0: 10.0, 1: 20.0, 5: 40.0, 6: None, 7: 44.0}
     rows = spark.createDataFrame([("A", START + timedelta(hours=h), v) for h, v in present.items()] + [("B", START, 1.0)],
