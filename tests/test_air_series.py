@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 from starflow.plans.air_quality import gap_fill_interpolation, pm25_humidity_correlation
+from starflow.plans.exposure import nearby_city_pollution
 
 START = datetime(2024, 1, 1)
 
@@ -16,6 +17,16 @@ def test_correlation_of_constant_values_is_null(spark):
     assert found == {"Still": (2, None), "Once": (1, None), "Moving": (3, 1.0)}
 
 
+def test_places_with_constant_or_single_days_have_no_correlation(spark):
+    places = spark.createDataFrame([(c, 50.0, 8.0 + i / 10) for i, c in enumerate("ABCD")], "city string, coord_lat double, coord_lon double")
+    values = {"A": [1.0, 2.0, 3.0], "B": [6.0, 4.0, 2.0], "C": [5.0, 5.0, 5.0], "D": [9.0]}
+    days = spark.createDataFrame([(c, START.date() + timedelta(i), v) for c, vs in values.items() for i, v in enumerate(vs)],
+                                 "city string, date date, mean_pm2_5 double")
+    found = {r.city_a + r.city_b: (r.days, r.correlation and round(r.correlation, 9))
+             for r in nearby_city_pollution(places, days).collect()}
+    assert found == {"AB": (3, -1.0), "AC": (3, None), "BC": (3, None), "AD": (1, None), "BD": (1, None), "CD": (1, None)}
+
+
 def test_gaps_are_filled_without_comparing_all_hours_of_a_city(spark, capsys):
     present = {0: 10.0, 1: 20.0, 5: 40.0, 6: None, 7: 44.0}
     rows = spark.createDataFrame([("A", START + timedelta(hours=h), v) for h, v in present.items()] + [("B", START, 1.0)],
