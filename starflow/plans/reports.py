@@ -10,14 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starflow.functions import epoch_seconds, floor_hour, fold_city_name, seconds_between
+from starflow.functions import epoch_seconds, epoch_to_timestamp, floor_hour, fold_city_name, seconds_between
 from starflow.operators.reshape import stack_times
 from starflow.operators.sequence import exact_group_median, previous_in_sequence
 from starflow.plans import star
 from starflow.plans.air_quality import AQI, PM25, readings
-from starflow.plans.observations import pollution_observations, weather_observations
 from starflow.plans.star_jobs import load_observations, load_parsed, polls_path
-from starflow.sources.polls import is_json_object, read_polls
+from starflow.sources.polls import distinct_polls, is_json_object, read_polls
 
 # HLL sketch size (log2 of buckets): relative standard error about 1.04 / 2**(16/2) = 0.4%.
 HLL_LG_K = 16
@@ -48,10 +47,11 @@ def latest_reading_per_city(weather: DataFrame, pollution: DataFrame) -> DataFra
 
 
 def feed_lag_stats(parsed: DataFrame) -> DataFrame:
-    """How old each feed's reading is when fetched, and how late polls reach the log."""
-    w = weather_observations(parsed).select("poll_id", "dt")
-    p = pollution_observations(parsed).select("poll_id", "pollution_dt")
-    x = parsed.select("poll_id", "city", "fetched_at", "received_at").join(w, "poll_id").join(p, "poll_id")
+    """How old each feed's reading is when fetched, and how late polls reach the log.
+    Redelivered copies count once; only the times of a poll are compared for that."""
+    x = distinct_polls(parsed.select(
+        "poll_id", "city", "fetched_at", "received_at", epoch_to_timestamp("w.dt").alias("dt"),
+        epoch_to_timestamp(F.get("p.list", 0).getField("dt")).alias("pollution_dt")))
     wl, pl = seconds_between("dt", "fetched_at"), seconds_between("pollution_dt", "fetched_at")
     al = seconds_between("fetched_at", "received_at")
     return x.groupBy("city").agg(
@@ -206,7 +206,7 @@ def latest_reading_per_city_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 def feed_lag_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reading age and arrival lag per city."""
-    return feed_lag_stats(load_parsed(spark, data_dir))
+    return feed_lag_stats(load_parsed(spark, data_dir, dedup=False))
 
 
 def duplicate_reading_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
