@@ -240,3 +240,21 @@ def test_an_empty_last_field_is_a_field(spark):
     lines = spark.createDataFrame([(2, "1,x"), (3, "2,"), (4, "3"), (5, "4,y,z"), (6, '5,"q,r"')], "line_no long, line string")
     got = {r["line_no"]: r["_bad"] for r in parse_lines(lines, ["a", "b"], "a bigint, b string").collect()}
     assert got == {2: False, 3: False, 4: True, 5: True, 6: False}
+
+
+def test_history_has_few_files_for_each_date(spark):
+    # polls made up for the test: four dates, dealt over many tasks
+    polls = spark.range(400).selectExpr(
+        "id AS poll_id", "'Town' AS city", "TIMESTAMP_NTZ '2024-05-01 00:00:00' + make_dt_interval(int(id % 4)) AS fetched_at",
+        "TIMESTAMP_NTZ '2024-05-09 00:00:00' AS received_at", "200 AS weather_status", "'{}' AS weather_body",
+        "200 AS pollution_status", "'{}' AS pollution_body").repartition(8)
+    root = new_run_dir(spark, "few-files")
+    with_tasks = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as many tasks as a large log has
+    try:
+        pj.ingest_poll_log(polls, f"{root}/raw", f"{root}/quarantine")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_tasks)
+    history = spark.read.parquet(f"{root}/raw")
+    assert history.count() == 400
+    assert history.select("_metadata.file_path").distinct().count() <= 4 + 8
