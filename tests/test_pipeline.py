@@ -258,3 +258,16 @@ def test_history_has_few_files_for_each_date(spark):
     history = spark.read.parquet(f"{root}/raw")
     assert history.count() == 400
     assert history.select("_metadata.file_path").distinct().count() <= 4 + 8
+
+
+def test_large_csv_without_text_is_read_by_several_tasks(spark):
+    path = new_run_dir(spark, "numbers")
+    write_csv_table(spark.range(20_000), path)
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = read_csv_table(spark, path, "id bigint")
+        assert rows.rdd.getNumPartitions() > 1
+        assert sorted(r.id for r in rows.collect()) == list(range(20_000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
