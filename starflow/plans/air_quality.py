@@ -21,6 +21,7 @@ from starflow.functions import epoch_seconds, floor_hour, is_weekend
 from starflow.operators.sequence import runs_of_consecutive
 from starflow.plans import star
 from starflow.plans.star_jobs import load_observations
+from starflow.session import checkpointed
 
 PM25 = "pollution_components_pm2_5"
 AQI = "pollution_main_aqi"
@@ -214,15 +215,20 @@ def temperature_anomaly(weather: DataFrame, z: float = 3.0) -> DataFrame:
         "poll_id", "city", "main_temp", "city_mean", "city_std", score.alias("z"))
 
 
-def conditions_per_city(weather: DataFrame, pollution: DataFrame) -> DataFrame:
+def conditions_per_city(pollution: DataFrame) -> DataFrame:
     """Per city: distinct conditions, distinct readings, and the pollutant
     rows each pairing makes of them.  City pairing makes exactly conditions x
-    readings rows, so the count needs no product to be materialised."""
-    conds = weather.select("city", "weather_id").distinct().groupBy("city").agg(
+    readings rows, so the count needs no product to be materialised.
+
+    ``pollution`` holds a row for each poll, with the poll's condition.  It is
+    read once: everything is counted from its distinct rows."""
+    measures = [c for c in pollution.columns if c.startswith("pollution_") and c != "pollution_dt"]
+    seen = checkpointed(pollution.select("city", "weather_id", floor_hour("pollution_dt").alias("hour"), *measures).distinct())
+    conds = seen.select("city", "weather_id").distinct().groupBy("city").agg(
         F.count(F.lit(1)).alias("conditions"))
-    rd = readings(pollution).groupBy("city").agg(F.count(F.lit(1)).alias("readings"))
-    own = star.pollution_readings(star.asof_pairs(weather, pollution), ["weather_id"]) \
-        .groupBy("city").agg(F.count(F.lit(1)).alias("own_condition_rows"))
+    timed = seen.where("hour IS NOT NULL")
+    rd = timed.drop("weather_id").distinct().groupBy("city").agg(F.count(F.lit(1)).alias("readings"))
+    own = timed.groupBy("city").agg(F.count(F.lit(1)).alias("own_condition_rows"))
     out = conds.join(rd, "city", "left").join(own, "city", "left").fillna(
         0, ["readings", "own_condition_rows"])
     return out.select("city", "conditions", "readings",
@@ -399,8 +405,7 @@ def temperature_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conditions_per_city_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conditions, readings and pollutant rows per city under both pairings."""
-    w, p = load_observations(spark, data_dir, dedup=False)
-    return conditions_per_city(w, p)
+    return conditions_per_city(load_observations(spark, data_dir, dedup=False)[1])
 
 
 def feed_join_by_city_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,3 +27,10 @@ def test_city_clusters(counted):
     rows = ml.city_pollution_clusters(aq.readings(observations_from_polls(polls, dedup=False)[1]), k=2).collect()
     assert {(r["city"], r["hours"], r["cluster_size"]) for r in rows} == {("alpha", 2, 1), ("beta", 1, 1)}
     assert read.value == 3
+
+
+def test_conditions_per_city(counted):
+    polls, read = counted
+    rows = aq.conditions_per_city(observations_from_polls(polls, dedup=False)[1]).collect()
+    assert {tuple(r) for r in rows} == {("alpha", 2, 2, 4, 2), ("beta", 1, 1, 1, 1)}
+    assert read.value == 3
