@@ -4,8 +4,9 @@ import pytest
 
 from starflow.plans import air_quality as aq
 from starflow.plans import models as ml
+from starflow.plans import pipeline_jobs as pj
 from starflow.plans.observations import observations_from_polls
-from starflow.schemas import POLL_SCHEMA
+from starflow.schemas import POLL_SCHEMA, STAR_TABLES, ddl_columns
 from tests.fixtures import golden_polls
 
 
@@ -34,3 +35,12 @@ def test_conditions_per_city(counted):
     rows = aq.conditions_per_city(observations_from_polls(polls, dedup=False)[1]).collect()
     assert {tuple(r) for r in rows} == {("alpha", 2, 2, 4, 2), ("beta", 1, 1, 1, 1)}
     assert read.value == 3
+
+
+def test_grown_dimensions(spark, counted, tmp_path):
+    polls, read = counted
+    heads = [(f"{t}.csv", 1, ",".join(ddl_columns(STAR_TABLES[t]))) for t in ("date_dim", "location_dim", "weather_dim")]
+    prior = spark.createDataFrame(heads, "file_name string, line_no bigint, line string")
+    grown = pj.write_grown_dimensions(prior, polls, f"{tmp_path}/grown")
+    assert [grown[t].count() for t in ("location_dim", "weather_dim")] == [2, 2]
+    assert read.value == 3
