@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starflow.functions import floor_hour
+from starflow.llm.tables import stored
 from starflow.plans.air_quality import AQI, hourly_pm25, readings
 from starflow.plans.star_jobs import load_observations
-from starflow.session import checkpointed
 
 TERMS = ["intercept", "pm2_5", "humidity"]
 
@@ -116,16 +116,17 @@ def daily_profiles(rd: DataFrame) -> DataFrame:
     """Per city, the mean hourly PM2.5 at each UTC hour of day (24 columns),
     missing hours filled with the city's overall mean."""
     hourly = hourly_pm25(rd).withColumn("hod", F.hour("hour"))
-    x = hourly.groupBy("city").agg(F.avg("hour_pm2_5").alias("_m"), F.count(F.lit(1)).alias("hours"),
-                                   *[F.avg(F.when(F.col("hod") == h, F.col("hour_pm2_5"))).alias(str(h)) for h in range(24)])
+    wide = hourly.groupBy("city").pivot("hod", list(range(24))).agg(F.avg("hour_pm2_5"))
+    means = hourly.groupBy("city").agg(F.avg("hour_pm2_5").alias("_m"), F.count(F.lit(1)).alias("hours"))
+    x = wide.join(means, "city")
     return x.select("city", "hours", *[F.coalesce(F.col(str(h)), F.col("_m")).alias(f"h{h}") for h in range(24)])
 
 
 def city_pollution_clusters(rd: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster cities by their standardised daily PM2.5 profile with k-means
     (Lloyd iterations until the centres move less than the tolerance).  The
-    readings are read once, for the profiles that all iterations share."""
-    prof = checkpointed(daily_profiles(rd))
+    readings are read for the profiles only, which all iterations share."""
+    prof = stored(daily_profiles(rd), "profiles")
     assembler = VectorAssembler(inputCols=[f"h{h}" for h in range(24)], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     km = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, featuresCol="features", predictionCol="cluster")
