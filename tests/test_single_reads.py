@@ -2,6 +2,7 @@
 
 import pytest
 
+from starflow.operators.keys import number_rows
 from starflow.plans import air_quality as aq
 from starflow.plans import models as ml
 from starflow.plans import pipeline_jobs as pj
@@ -44,3 +45,13 @@ def test_grown_dimensions(spark, counted, tmp_path):
     grown = pj.write_grown_dimensions(prior, polls, f"{tmp_path}/grown")
     assert [grown[t].count() for t in ("location_dim", "weather_dim")] == [2, 2]
     assert read.value == 3
+
+
+def test_numbered_rows(counted):
+    polls, read = counted
+    held = []
+    keyed = number_rows(polls.select("poll_id").distinct(), "key", ["poll_id"], start=5, held=held)
+    assert sorted(r.key for r in keyed.collect()) == [5, 6, 7]
+    assert read.value == 3
+    for rows in held:
+        rows.unpersist()
